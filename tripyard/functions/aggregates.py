@@ -15,9 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions.rounding import (
-    exact_mean_from_parts,
+    exact_mean_sql,
     exact_parts,
-    exact_total_from_parts,
+    exact_total_sql,
+    part_names,
+    quote,
     round_half_away,
 )
 
@@ -54,14 +56,18 @@ def rows(name: str) -> Measure:
 
 
 def summarize(df: DataFrame, keys: list, measures: list[Measure]) -> DataFrame:
-    """Group ``df`` by ``keys`` and compute ``measures`` in one aggregate."""
+    """Group ``df`` by ``keys`` and compute ``measures`` in one aggregate.
+
+    Three steps: the aggregate (counts and sums only), a projection rebuilding
+    each exact value from its parts, and a projection applying the rounding.
+    """
     aggs: list[Column] = []
-    finals: list[Column] = []
+    raw: list[tuple[str, str]] = []
     seen: dict[str, str] = {}
+    parts: set[str] = set()
     for i, m in enumerate(measures):
         if m.kind == "agg":
             aggs.append(m.column.alias(m.name))
-            finals.append(F.col(m.name))
             continue
         # measures on the same column share their parts (sum and mean of x)
         token = f"m{i}"
@@ -71,10 +77,20 @@ def summarize(df: DataFrame, keys: list, measures: list[Measure]) -> DataFrame:
         else:
             seen[expr_key] = token
             aggs.extend(exact_parts(token, m.column))
-        value = exact_total_from_parts(token) if m.kind == "sum" else exact_mean_from_parts(token)
-        if m.places is not None:
-            value = round_half_away(value, m.places)
-        finals.append(value.alias(m.name))
+            parts.update(part_names(token))
+        raw.append((m.name, exact_total_sql(token) if m.kind == "sum" else exact_mean_sql(token)))
     grouped = df.groupBy(*keys).agg(*aggs)
-    out_keys = [F.col(c) for c in grouped.columns[: len(keys)]]
-    return grouped.select(*out_keys, *finals)
+    key_cols = grouped.columns[: len(keys)]
+    rebuilt = grouped.select(
+        *[F.col(c) for c in grouped.columns if c not in parts],
+        *[F.expr(text).alias(f"__raw_{name}") for name, text in raw],
+    )
+    finals = []
+    for m in measures:
+        if m.kind == "agg":
+            finals.append(F.col(m.name))
+        elif m.places is None:
+            finals.append(F.col(f"__raw_{m.name}").alias(m.name))
+        else:
+            finals.append(round_half_away(quote(f"__raw_{m.name}"), m.places).alias(m.name))
+    return rebuilt.select(*[F.col(c) for c in key_cols], *finals)

@@ -31,29 +31,48 @@ def round_half_up(col: Column, places: int = 2) -> Column:
     return F.round(col, places)
 
 
-def round_half_away(col: Column, places: int = 2) -> Column:
-    """Gold rule: half away from zero on the double's exact binary value.
+def quote(name: str) -> str:
+    """A column name as SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def round_half_away_sql(x: str, places: int = 2) -> str:
+    """SQL text: ``x`` rounded half away from zero on its exact binary value.
 
     ``p = x * 10**places`` is computed in double precision; its rounding error
     is recovered exactly with Dekker's product (the scale has at most 27
     significant bits, so the split products are exact). Only when ``p`` lands
-    exactly on a half does the error decide the direction.
+    exactly on a half does the error decide the direction. NaN and infinity
+    pass through; NULL stays NULL.
+    """
+    s = f"CAST({10 ** places} AS DOUBLE)"
+    p = f"(({x}) * {s})"
+    split = f"(({x}) * CAST({_SPLITTER!r} AS DOUBLE))"
+    hi = f"({split} - ({split} - ({x})))"
+    lo = f"(({x}) - {hi})"
+    err = f"(({hi} * {s} - {p}) + {lo} * {s})"
+    mag = f"abs({p})"
+    up = f"round({mag}, 0)"
+    # a tie: rounding half up moved the magnitude by exactly one half
+    tie = f"({up} - {mag} = CAST(0.5 AS DOUBLE))"
+    shrinks = f"(CASE WHEN {p} > 0 THEN {err} < 0 ELSE {err} > 0 END)"
+    corrected = f"(CASE WHEN {tie} AND {shrinks} THEN {up} - CAST(1 AS DOUBLE) ELSE {up} END)"
+    return f"(CASE WHEN ({x}) IS NULL THEN CAST(NULL AS DOUBLE) ELSE signum({p}) * {corrected} / {s} END)"
+
+
+def round_half_away(x: str, places: int = 2) -> Column:
+    """Gold rule as a Column; ``x`` is SQL text, usually a column name.
+
+    The expression is handed to Spark as one SQL string, so building it costs
+    one call however often the formula repeats its input; callers round a
+    value they have first materialized as a named column.
     """
-    scale = float(10**places)
-    p = col * F.lit(scale)
-    split = col * F.lit(_SPLITTER)
-    hi = split - (split - col)
-    lo = col - hi
-    err = (hi * F.lit(scale) - p) + lo * F.lit(scale)
-    mag = F.abs(p)
-    frac = mag - F.floor(mag)
-    rounded = F.round(mag, 0)
-    # err is the exact x*scale - p; towards zero when it shrinks the magnitude
-    shrinks = F.when(p > 0, err < 0).otherwise(err > 0)
-    corrected = F.when((frac == F.lit(0.5)) & shrinks, rounded - F.lit(1.0)).otherwise(rounded)
-    return F.when(col.isNull(), F.lit(None).cast("double")).otherwise(
-        F.signum(p) * corrected / F.lit(scale)
-    )
+    return F.expr(round_half_away_sql(x, places))
+
+
+def round_column(name: str, places: int = 2) -> Column:
+    """Gold rule applied to the column called ``name``."""
+    return round_half_away(quote(name), places)
 
 
 def _cents(col: Column) -> Column:
@@ -92,15 +111,25 @@ def _exact_or_plain(n: Column, nc: Column, sc: Column, sd: Column) -> Column:
     return F.when(n == 0, F.lit(None).cast("double")).when(nc == n, exact).otherwise(sd)
 
 
+def exact_total_sql(name: str) -> str:
+    """SQL text rebuilding the exact sum from ``exact_parts(name, ...)``."""
+    n, nc, sc, sd = (quote(c) for c in part_names(name))
+    exact = f"CAST(CAST({sc} AS DECIMAL(38,0)) / 100 AS DOUBLE)"
+    return f"(CASE WHEN {n} = 0 THEN CAST(NULL AS DOUBLE) WHEN {nc} = {n} THEN {exact} ELSE {sd} END)"
+
+
+def exact_mean_sql(name: str) -> str:
+    """SQL text rebuilding the exact mean: exact sum over non-NULL count."""
+    n = quote(part_names(name)[0])
+    return f"(CASE WHEN {n} = 0 THEN CAST(NULL AS DOUBLE) ELSE {exact_total_sql(name)} / {n} END)"
+
+
 def exact_total_from_parts(name: str) -> Column:
-    """Exact sum rebuilt from ``exact_parts`` (NULL when no input)."""
-    return _exact_or_plain(*(F.col(c) for c in part_names(name)))
+    return F.expr(exact_total_sql(name))
 
 
 def exact_mean_from_parts(name: str) -> Column:
-    """Exact mean rebuilt from ``exact_parts``: exact sum over non-NULL count."""
-    n = F.col(f"__{name}_n")
-    return F.when(n == 0, F.lit(None).cast("double")).otherwise(exact_total_from_parts(name) / n)
+    return F.expr(exact_mean_sql(name))
 
 
 def exact_sum(col: Column) -> Column:
@@ -121,8 +150,8 @@ def exact_mean(col: Column) -> Column:
     return F.when(n == 0, F.lit(None).cast("double")).otherwise(exact_sum(col) / n)
 
 
-def ratio(numerator: Column, denominator: Column, places: int = 4) -> Column:
-    """Quotient of two values rounded by the Gold rule; NULL when dividing by 0."""
-    num = numerator.cast("double")
-    den = denominator.cast("double")
-    return round_half_away(F.when(den != 0, num / den), places)
+def ratio(numerator: str, denominator: str, places: int = 4) -> Column:
+    """Quotient of two columns (SQL text) rounded by the Gold rule; NULL over 0."""
+    num = f"CAST({numerator} AS DOUBLE)"
+    den = f"CAST({denominator} AS DOUBLE)"
+    return round_half_away(f"(CASE WHEN {den} <> 0 THEN {num} / {den} END)", places)

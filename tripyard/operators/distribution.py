@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.functions.rounding import round_half_away
+from tripyard.functions.rounding import round_column
 from tripyard.operators.lookups import label_zones
 from tripyard.operators.quantiles import exact_median, null_safe_join
 
@@ -34,8 +34,8 @@ def zone_hour_speeds(fact: DataFrame, zones: DataFrame) -> DataFrame:
     return null_safe_join(summary, medians, keys, "left").select(
         *keys,
         "trips",
-        round_half_away(F.col("__avg"), 2).alias("avg_speed_mph"),
-        round_half_away(F.col("__median"), 2).alias("median_speed_mph"),
+        round_column("__avg", 2).alias("avg_speed_mph"),
+        round_column("__median", 2).alias("median_speed_mph"),
     )
 
 

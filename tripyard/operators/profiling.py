@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from tripyard.functions.aggregates import agg, rows, summarize, total
-from tripyard.functions.rounding import ratio, round_half_away
+from tripyard.functions.rounding import ratio, round_column
 from tripyard.functions.trips import normalized_zero
 from tripyard.operators.lookups import bounded
 from tripyard.operators.silver import raw_tests, require_fields
@@ -122,7 +122,7 @@ def vendor_reject_rates(raw: DataFrame) -> DataFrame:
     counts = keyed.groupBy("VendorID", "year", "month").agg(
         F.count(F.lit(1)).alias("raw_rows"), F.count_if(~F.col("__kept")).alias("rejected")
     )
-    return counts.withColumn("reject_rate", ratio(F.col("rejected"), F.col("raw_rows"), 4))
+    return counts.withColumn("reject_rate", ratio("rejected", "raw_rows", 4))
 
 
 def amount_mismatch(silver: DataFrame, tolerance: str = "0.005") -> DataFrame:
@@ -148,12 +148,12 @@ def amount_mismatch(silver: DataFrame, tolerance: str = "0.005") -> DataFrame:
         F.count_if(F.col("__bad")).alias("mismatched"),
         F.sum(F.when(F.col("__bad"), F.col("__diff"))).alias("__amount"),
     )
-    return summary.select(
+    return summary.withColumn("__amount", F.coalesce(F.col("__amount").cast("double"), F.lit(0.0))).select(
         "year",
         "month",
         "trips",
         "mismatched",
-        round_half_away(F.coalesce(F.col("__amount").cast("double"), F.lit(0.0)), 2).alias("mismatch_amount"),
+        round_column("__amount", 2).alias("mismatch_amount"),
     )
 
 

@@ -143,12 +143,12 @@ def payment_mix(fact: DataFrame) -> DataFrame:
         [rows("trips"), total("gross_revenue", F.col("total_amount"))],
     )
     month = Window.partitionBy("trip_year", "trip_month")
-    return per_payment.select(
+    return per_payment.withColumn("__month_trips", F.sum("trips").over(month)).select(
         "trip_year",
         "trip_month",
         "payment_description",
         "trips",
-        ratio(F.col("trips"), F.sum("trips").over(month), 4).alias("trip_share"),
+        ratio("trips", "__month_trips", 4).alias("trip_share"),
         "gross_revenue",
     )
 
@@ -240,8 +240,8 @@ def card_tip_rates(fact: DataFrame) -> DataFrame:
         "trip_month",
         "vendor_name",
         "trips",
-        ratio(F.col("__tips"), F.col("__fares"), 4).alias("tip_rate"),
-        ratio(F.col("__tipped"), F.col("trips"), 4).alias("tipped_share"),
+        ratio("__tips", "__fares", 4).alias("tip_rate"),
+        ratio("__tipped", "trips", 4).alias("tipped_share"),
     )
 
 
@@ -271,7 +271,7 @@ def distance_bands(fact: DataFrame) -> DataFrame:
         ],
     )
     return summary.select(
-        "band", "trips", "avg_fare", "avg_minutes", ratio(F.col("__fare"), F.col("__miles"), 4).alias("fare_per_mile")
+        "band", "trips", "avg_fare", "avg_minutes", ratio("__fare", "__miles", 4).alias("fare_per_mile")
     )
 
 
@@ -290,7 +290,7 @@ def fleet_zone_share(yellow_fact: DataFrame, green_fact: DataFrame) -> DataFrame
         F.count_if(F.col("green")).alias("green_trips"),
     )
     return counts.withColumn(
-        "green_share", ratio(F.col("green_trips"), F.col("yellow_trips") + F.col("green_trips"), 4)
+        "green_share", ratio("green_trips", "yellow_trips + green_trips", 4)
     )
 
 
@@ -328,18 +328,21 @@ def vendor_month_over_month(mart: DataFrame) -> DataFrame:
         (F.col("__m") == F.col("__pm")) & F.col("vendor_name").eqNullSafe(F.col("__pv")),
         "left",
     )
-    from tripyard.functions.rounding import round_half_away
+    from tripyard.functions.rounding import round_column
 
-    change = F.col("gross_revenue") - F.col("prev_gross_revenue")
-    return joined.select(
+    with_change = joined.withColumn("__change", F.col("gross_revenue") - F.col("prev_gross_revenue")).withColumn(
+        "change", round_column("__change", 2)
+    )
+    with_pct = with_change.withColumn(
+        "__pct",
+        F.when(F.col("prev_gross_revenue") != 0, F.col("change") / F.col("prev_gross_revenue") * F.lit(100.0)),
+    )
+    return with_pct.select(
         "trip_year",
         "trip_month",
         "vendor_name",
         "gross_revenue",
         "prev_gross_revenue",
-        round_half_away(change, 2).alias("change"),
-        F.when(
-            F.col("prev_gross_revenue") != 0,
-            round_half_away(round_half_away(change, 2) / F.col("prev_gross_revenue") * F.lit(100.0), 2),
-        ).alias("change_pct"),
+        "change",
+        round_column("__pct", 2).alias("change_pct"),
     )

@@ -222,15 +222,37 @@ def enrich(df: DataFrame) -> DataFrame:
     )
 
 
-def clean_trips(bronze: DataFrame) -> DataFrame:
-    """Bronze (raw rows, tagged or not) to Silver rows, as one lazy plan."""
-    return (
-        bronze.transform(standardize)
-        .transform(fill_defaults)
-        .transform(with_duration_seconds)
-        .transform(apply_filters)
-        .transform(enrich)
+def converted_columns(df: DataFrame) -> dict[str, Column]:
+    """Every Silver conversion as one mapping: in place, renamed and defaulted.
+
+    All expressions read the raw columns, so they can be applied in a single
+    projection (the renamed fields never read an in-place column).
+    """
+    sources = require_fields(df)
+    columns = {name: F.col(name).try_cast(dtype) for name, dtype in IN_PLACE_FIELDS}
+    for name, default in DEFAULTS.items():
+        columns[name] = F.coalesce(columns[name], F.lit(default))
+    for name, _raw, dtype in RENAMED_FIELDS:
+        columns[name] = F.col(sources[name]).try_cast(dtype)
+    columns["trip_duration_seconds"] = duration_seconds(
+        F.col(sources["pickup_datetime"]).try_cast("timestamp"),
+        F.col(sources["dropoff_datetime"]).try_cast("timestamp"),
     )
+    return columns
+
+
+def clean_trips(bronze: DataFrame) -> DataFrame:
+    """Bronze (raw rows, tagged or not) to Silver rows, as one lazy plan.
+
+    Equivalent to ``standardize``, ``fill_defaults``, ``with_duration_seconds``,
+    ``apply_filters`` and ``enrich`` in turn, expressed as three steps so the
+    plan is analysed a few times rather than once per column.
+    """
+    preds = filter_predicates()
+    keep = preds["times_present"]
+    for step, _reason in FILTER_STEPS[1:]:
+        keep = keep & preds[step]
+    return bronze.withColumns(converted_columns(bronze)).where(keep).transform(enrich)
 
 
 def raw_tests(raw: DataFrame) -> list[tuple[str, str, Column]]:

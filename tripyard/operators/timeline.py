@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripyard.functions.rounding import round_half_away
+from tripyard.functions.rounding import round_column
 
 
 def _decimal_total(col):
@@ -31,14 +31,19 @@ def daily_moving_average(fact: DataFrame, days: int = 7) -> DataFrame:
         .withColumn("__day", F.unix_date("pickup_date"))
     )
     trailing = Window.orderBy("__day").rangeBetween(-(days - 1), 0)
-    return daily.select(
+    windowed = daily.select(
         "pickup_date",
         "trips",
-        round_half_away(F.col("__gross").cast("double"), 2).alias("gross_revenue"),
-        round_half_away(F.sum("trips").over(trailing) / F.lit(float(days)), 2).alias("trips_7d_avg"),
-        round_half_away(F.sum("__gross").over(trailing).cast("double") / F.lit(float(days)), 2).alias(
-            "gross_7d_avg"
-        ),
+        F.col("__gross").cast("double").alias("__g"),
+        (F.sum("trips").over(trailing) / F.lit(float(days))).alias("__t7"),
+        (F.sum("__gross").over(trailing).cast("double") / F.lit(float(days))).alias("__g7"),
+    )
+    return windowed.select(
+        "pickup_date",
+        "trips",
+        round_column("__g", 2).alias("gross_revenue"),
+        round_column("__t7", 2).alias("trips_7d_avg"),
+        round_column("__g7", 2).alias("gross_7d_avg"),
     )
 
 
@@ -57,11 +62,17 @@ def running_monthly_revenue(fact: DataFrame) -> DataFrame:
     to_date = Window.partitionBy(*keys).orderBy("pickup_date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    return daily.select(
+    windowed = daily.select(
+        *keys,
+        "pickup_date",
+        F.col("__gross").cast("double").alias("__d"),
+        F.sum("__gross").over(to_date).cast("double").alias("__mtd"),
+    )
+    return windowed.select(
         *keys,
         "pickup_date",
-        round_half_away(F.col("__gross").cast("double"), 2).alias("daily_gross"),
-        round_half_away(F.sum("__gross").over(to_date).cast("double"), 2).alias("month_to_date_gross"),
+        round_column("__d", 2).alias("daily_gross"),
+        round_column("__mtd", 2).alias("month_to_date_gross"),
     )
 
 

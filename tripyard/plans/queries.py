@@ -128,10 +128,15 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh every layer from raw yellow trips and return the check report.
 
-    Raises when a check fails, after Gold is published.
+    The refresh job raises ``QualityCheckFailed`` after Gold is published when
+    a check fails (the command line then exits non-zero); as a query, the
+    report that failure carries is returned.
     """
     root = new_run_folder(spark, "refresh")
-    return jobs.refresh(spark, layers.table_path(data_dir, layers.YELLOW), root)
+    try:
+        return jobs.refresh(spark, layers.table_path(data_dir, layers.YELLOW), root)
+    except quality.QualityCheckFailed as failure:
+        return spark.createDataFrame(failure.report_rows, quality.REPORT_SCHEMA)
 
 
 def warehouse_export(spark: SparkSession, data_dir: str) -> DataFrame:
