@@ -130,3 +130,24 @@ def test_silver_pushes_filters_into_the_scan(spark, sf0001):
     raw = storage.read_raw(spark, os.path.join(sf0001, "yellow_trips.parquet"))
     plan = silver.clean_trips(raw)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(tpep_pickup_datetime)" in plan
+
+
+def test_warehouse_export_twice_leaves_one_copy(spark, sf0001):
+    from tripyard.plans import queries as q
+
+    first = q.warehouse_export(spark, sf0001)
+    n = first.count()
+    second = q.warehouse_export(spark, sf0001)
+    assert second.count() == n == q.stg_trips(spark, sf0001).count()
+    assert second.schema["pickup_datetime"].dataType.typeName() == "timestamp_ntz"
+
+
+def test_required_columns_report(spark, sf0001):
+    from tripyard.plans import queries as q
+
+    rows = {(r.source_table, r.field): (r.source_column, r.present)
+            for r in q.required_columns_check(spark, sf0001).collect()}
+    assert len(rows) == 26
+    assert rows[("yellow_trips", "pickup_datetime")] == ("tpep_pickup_datetime", True)
+    assert rows[("green_trips", "dropoff_datetime")] == ("lpep_dropoff_datetime", True)
+    assert rows[("green_trips", "rate_code_id")] == ("RatecodeID", True)

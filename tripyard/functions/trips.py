@@ -39,6 +39,11 @@ def calendar_month(ts: Column) -> Column:
     return F.month(ts)
 
 
+def add_calendar_parts(df, column: str = "pickup_datetime"):
+    """Add ``year`` and ``month`` of ``column`` (a trip belongs to its pickup month)."""
+    return df.withColumns({"year": calendar_year(F.col(column)), "month": calendar_month(F.col(column))})
+
+
 def surrogate_key(*columns: Column) -> Column:
     """Lower-case hex MD5 of the parts' text, concatenated with no separator.
 

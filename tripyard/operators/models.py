@@ -88,7 +88,7 @@ def months(df: DataFrame, start: str, end: str) -> DataFrame:
 
 
 def fit_linear(train: DataFrame, label: str, features, reg: float = 1e-3, loss: str = "squaredError"):
-    """Least-squares (or Huber) linear model on the feature vector."""
+    """Linear model on the feature vector (normal equations for squared error)."""
     vec = with_vector(train, features(train)).select("features", F.col(label).cast("double").alias("label"))
     solver = "normal" if loss == "squaredError" else "l-bfgs"
     model = LinearRegression(
@@ -138,10 +138,10 @@ def fare_prediction(silver: DataFrame, split: Split = Split()) -> DataFrame:
 
 
 def tip_amount_prediction(silver: DataFrame, split: Split = Split()) -> DataFrame:
-    """Tip on card trips predicted from the trip and its fare (absolute loss)."""
+    """Tip on card trips predicted from the trip and its fare."""
     card = silver.where((F.col("payment_type") == 1) & (F.col("fare_amount") > 0))
     train = months(card, split.train_start, split.test_start).where(F.col("tip_amount").isNotNull())
-    model = fit_linear(train, "tip_amount", fare_features, reg=0.0, loss="huber")
+    model = fit_linear(train, "tip_amount", fare_features)
     test = months(card, split.test_start, split.test_end)
     return scored(test, model, fare_features, "predicted_tip", ["tip_amount"])
 

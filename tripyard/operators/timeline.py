@@ -82,26 +82,47 @@ def peak_concurrent_trips(fact: DataFrame) -> DataFrame:
     A trip is in progress over ``[pickup, dropoff)``. The count changes only at
     pickups (+1), dropoffs (-1) and, for the question asked, at each date's
     start (0, so trips carried over from earlier dates count). Changes are
-    summed per instant, a running total is built per hour from a carry-in of
-    all earlier hours, and each date keeps its largest total and the earliest
-    instant reaching it. No step orders raw trips; the only global window runs
-    over one row per hour of the covered span.
+    summed per instant (both events of a trip come from one pass over the
+    trips), a running total is built per hour from a carry-in of all earlier
+    hours, and each date keeps its largest total and the earliest instant
+    reaching it. No step orders raw trips; the only global window runs over
+    one row per hour of the covered span.
     """
-    trips = fact.where(
+    valid = (
         F.col("pickup_datetime").isNotNull()
         & F.col("dropoff_datetime").isNotNull()
         & (F.col("dropoff_datetime") > F.col("pickup_datetime"))
-    ).select("pickup_datetime", "dropoff_datetime")
-    starts = fact.where(F.col("pickup_datetime").isNotNull()).select(
-        F.to_date("pickup_datetime").alias("__d")
-    ).distinct()
-    events = (
-        trips.select(F.col("pickup_datetime").alias("__t"), F.lit(1).alias("__delta"))
-        .unionByName(trips.select(F.col("dropoff_datetime").alias("__t"), F.lit(-1).alias("__delta")))
-        .unionByName(starts.select(F.col("__d").cast("timestamp_ntz").alias("__t"), F.lit(0).alias("__delta")))
     )
-    per_instant = events.groupBy("__t").agg(F.sum("__delta").alias("__delta")).withColumn(
-        "__hour", F.date_trunc("hour", F.col("__t"))
+    # one pass over the trips: a +1 event at pickup and a -1 event at dropoff;
+    # "__pickups" marks the instants that are pickups (their dates are reported)
+    ends = F.array(
+        F.struct(
+            F.col("pickup_datetime").alias("__t"),
+            F.when(valid, 1).otherwise(0).alias("__delta"),
+            F.lit(1).alias("__pickups"),
+        ),
+        F.struct(
+            F.col("dropoff_datetime").alias("__t"),
+            F.when(valid, -1).otherwise(0).alias("__delta"),
+            F.lit(0).alias("__pickups"),
+        ),
+    )
+    changes = (
+        fact.where(F.col("pickup_datetime").isNotNull())
+        .select(F.inline(ends))
+        .where(F.col("__t").isNotNull())
+        .groupBy("__t")
+        .agg(F.sum("__delta").alias("__delta"), F.sum("__pickups").alias("__pickups"))
+    )
+    starts = changes.where(F.col("__pickups") > 0).select(F.to_date("__t").alias("pickup_date")).distinct()
+    day_starts = starts.select(
+        F.col("pickup_date").cast("timestamp_ntz").alias("__t"), F.lit(0).alias("__delta"), F.lit(0).alias("__pickups")
+    )
+    per_instant = (
+        changes.unionByName(day_starts)
+        .groupBy("__t")
+        .agg(F.sum("__delta").alias("__delta"))
+        .withColumn("__hour", F.date_trunc("hour", F.col("__t")))
     )
     hourly = per_instant.groupBy("__hour").agg(F.sum("__delta").alias("__hour_delta"))
     carry = hourly.select(
@@ -118,7 +139,7 @@ def peak_concurrent_trips(fact: DataFrame) -> DataFrame:
         per_instant.join(carry, "__hour")
         .withColumn("__open", F.col("__carry") + F.sum("__delta").over(within))
         .withColumn("pickup_date", F.to_date("__t"))
-        .join(starts.withColumnRenamed("__d", "pickup_date"), "pickup_date", "left_semi")
+        .join(starts, "pickup_date", "left_semi")
     )
     micros = F.unix_micros(F.col("__t").cast("timestamp"))
     best = counted.groupBy("pickup_date").agg(F.max(F.struct(F.col("__open").alias("open"), (-micros).alias("neg_t"))).alias("__best"))

@@ -609,3 +609,37 @@ SELECT d.trip_year, d.trip_month, COUNT(*) AS trips, any_value(d.med_rate) AS me
 FROM dev d JOIN mad m USING (trip_year, trip_month)
 GROUP BY d.trip_year, d.trip_month
 """
+
+# Raw yellow trips as stored.
+RAW_SCAN_SQL = "SELECT * FROM yellow_trips"
+
+STANDARDIZED_YELLOW = f"""
+SELECT * REPLACE (
+        {to_int('passenger_count')} AS passenger_count,
+        TRY_CAST(trip_distance AS DOUBLE) AS trip_distance,
+        {to_int('payment_type')} AS payment_type,
+        TRY_CAST(fare_amount AS DOUBLE) AS fare_amount,
+        TRY_CAST(tip_amount AS DOUBLE) AS tip_amount,
+        TRY_CAST(tolls_amount AS DOUBLE) AS tolls_amount,
+        TRY_CAST(total_amount AS DOUBLE) AS total_amount),
+    {to_int('VendorID')} AS vendor_id,
+    TRY_CAST(tpep_pickup_datetime AS TIMESTAMP) AS pickup_datetime,
+    TRY_CAST(tpep_dropoff_datetime AS TIMESTAMP) AS dropoff_datetime,
+    {to_int('RatecodeID')} AS rate_code_id,
+    {to_int('PULocationID')} AS pickup_location_id,
+    {to_int('DOLocationID')} AS dropoff_location_id
+FROM yellow_trips"""
+
+# Converted rows with both times present.
+FILTER_TIMESTAMPS_SQL = (
+    f"SELECT * FROM ({STANDARDIZED_YELLOW}) WHERE pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL"
+)
+
+# Converted rows with a positive distance.
+FILTER_DISTANCE_SQL = f"SELECT * FROM ({STANDARDIZED_YELLOW}) WHERE trip_distance > 0"
+
+# Converted rows whose fare and total are not negative.
+FILTER_AMOUNTS_SQL = f"SELECT * FROM ({STANDARDIZED_YELLOW}) WHERE fare_amount >= 0 AND total_amount >= 0"
+
+# Fact rows whose vendor name is NULL.
+CHECK_NOT_NULL_SQL = f"WITH {YELLOW_CTES} SELECT * FROM fct WHERE vendor_name IS NULL"
