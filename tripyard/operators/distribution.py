@@ -44,19 +44,19 @@ def fare_per_mile_outliers(fact: DataFrame, threshold: float = 5.0) -> DataFrame
 
     Uses the median and the median absolute deviation (MAD); a row is an
     outlier when its distance from the median exceeds ``threshold`` MADs. Both
-    medians are exact; the per-month medians (one row per month) are joined
-    back to the trips.
+    medians are exact; the per-month medians (one row per month) are stored
+    and broadcast back to the trips, so no month's trips share one task.
     """
     keys = ["trip_year", "trip_month"]
     rated = fact.where((F.col("trip_distance") >= 0.5) & (F.col("fare_amount") > 0)).select(
         *keys, (F.col("fare_amount") / F.col("trip_distance")).alias("rate")
     )
     med = exact_median(rated, keys, F.col("rate"), "med_rate")
-    deviations = null_safe_join(rated, med, keys).withColumn(
+    deviations = null_safe_join(rated, med, keys, broadcast_right=True).withColumn(
         "__dev", F.abs(F.col("rate") - F.col("med_rate"))
     )
     mad = exact_median(deviations, keys, F.col("__dev"), "mad_rate")
-    scored = null_safe_join(deviations, mad, keys)
+    scored = null_safe_join(deviations, mad, keys, broadcast_right=True)
     summary = scored.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("trips"),
         F.first("med_rate").alias("med_rate"),

@@ -15,6 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripyard.operators.lookups import bounded
+from tripyard.sources.workspace import shared_root
+
 DEFAULT_ACCURACY = 5000
 
 
@@ -27,6 +30,7 @@ def exact_median(df: DataFrame, keys: list[str], value: Column, name: str = "med
     Spark orders NaN above every number, and so does this median.
     """
     margin = 4.0 / accuracy
+    shared_root(df.sparkSession)
     vals = df.select(*keys, value.cast("double").alias("__v")).where(F.col("__v").isNotNull())
     bounds = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("__n"),
@@ -34,8 +38,10 @@ def exact_median(df: DataFrame, keys: list[str], value: Column, name: str = "med
             "__v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy
         ).alias("__b"),
     )
-    bounds = bounds.select(
-        *keys, "__n", F.col("__b")[0].alias("__lo"), F.col("__b")[1].alias("__hi")
+    # one row per group: stored once, then broadcast (after a size check) so
+    # the values are never shuffled by group key, however hot a group is
+    bounds = bounded(
+        bounds.select(*keys, "__n", F.col("__b")[0].alias("__lo"), F.col("__b")[1].alias("__hi")).checkpoint()
     )
     # side -1: below the bracket (only counted), 0: inside (ranked), 1: above
     side = F.when(F.col("__v") < F.col("__lo"), F.lit(-1)).when(F.col("__v") > F.col("__hi"), F.lit(1)).otherwise(
@@ -70,11 +76,18 @@ def exact_median(df: DataFrame, keys: list[str], value: Column, name: str = "med
     return picked.select(*keys, ((F.col("__m1") + F.col("__m2")) / F.lit(2.0)).alias(name))
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` with NULL matching NULL, keeping one copy of each key."""
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner",
+                   broadcast_right: bool = False) -> DataFrame:
+    """Join on ``keys`` with NULL matching NULL, keeping one copy of each key.
+
+    ``broadcast_right`` broadcasts the right side after checking its size,
+    for a per-group summary joined back to the rows it summarizes.
+    """
     renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = None
     for k in keys:
         eq = F.col(k).eqNullSafe(F.col(f"__r_{k}"))
         cond = eq if cond is None else cond & eq
+    if broadcast_right:
+        renamed = bounded(renamed.checkpoint())
     return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions.rounding import round_column
+from tripyard.operators.lookups import bounded
+from tripyard.sources.workspace import shared_root
 
 
 def _decimal_total(col):
@@ -88,6 +90,7 @@ def peak_concurrent_trips(fact: DataFrame) -> DataFrame:
     reaching it. No step orders raw trips; the only global window runs over
     one row per hour of the covered span.
     """
+    shared_root(fact.sparkSession)
     valid = (
         F.col("pickup_datetime").isNotNull()
         & F.col("dropoff_datetime").isNotNull()
@@ -136,7 +139,7 @@ def peak_concurrent_trips(fact: DataFrame) -> DataFrame:
     )
     within = Window.partitionBy("__hour").orderBy("__t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counted = (
-        per_instant.join(carry, "__hour")
+        per_instant.join(bounded(carry.checkpoint(), 10_000_000), "__hour")
         .withColumn("__open", F.col("__carry") + F.sum("__delta").over(within))
         .withColumn("pickup_date", F.to_date("__t"))
         .join(starts, "pickup_date", "left_semi")
