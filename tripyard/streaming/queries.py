@@ -56,5 +56,6 @@ def streaming_zone_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct raw record once; the final de-duplicated sink."""
     paths = ingest.StreamPaths.under(new_run_folder(spark, "stream-dedup"), "distinct_trips")
-    ingest.dedupe_trips(_stream(spark, data_dir), paths)
-    return spark.read.parquet(paths.output)
+    stream = _stream(spark, data_dir)
+    ingest.dedupe_trips(stream, paths)
+    return spark.read.parquet(paths.output).select(*stream.columns)
