@@ -2,10 +2,10 @@
 
 A check passes when it finds no offending rows. ``not_null`` counts rows
 whose column is NULL; ``unique`` counts distinct non-NULL values that occur
-more than once (one failure per value, not per row). The report computes all
-not-NULL checks of one table in a single conditional-count aggregate, and the
-uniqueness check as a grouped count whose partial aggregation collapses
-repeats before the shuffle.
+more than once (one failure per value, not per row). The report reads each
+model once: its not-NULL checks are conditional counts, and a uniqueness check
+is a grouped count (partial aggregation collapses repeats before the shuffle)
+from which the not-NULL counts of the same pass are summed.
 """
 
 from __future__ import annotations
@@ -78,42 +78,59 @@ def _row(check: Check, failures) -> DataFrame:
     )
 
 
+def _model_failures(df: DataFrame, items: list[tuple[int, Check]]) -> DataFrame:
+    """One row per check of one model, from a single pass over the model.
+
+    With a uniqueness check the rows are grouped by its column once (partial
+    aggregation collapses repeats map-side): the NULL group's size is that
+    column's not-NULL failure count, groups above one row are its uniqueness
+    failures, and other not-NULL counts are summed across the groups.
+    """
+    for _i, c in items:
+        if c.name not in ("not_null", "unique"):
+            raise ValueError(f"unknown check {c.name}")
+    uniques = [(i, c) for i, c in items if c.name == "unique"]
+    nulls = [(i, c) for i, c in items if c.name == "not_null"]
+    if not uniques:
+        agg = df.agg(*[F.count_if(F.col(c.column).isNull()).alias(f"f{i}") for i, c in nulls])
+        extra = []
+    else:
+        key = uniques[0][1].column
+        per_value = df.groupBy(key).agg(
+            F.count(F.lit(1)).alias("__rows"),
+            *[F.count_if(F.col(c.column).isNull()).alias(f"__null{i}") for i, c in nulls],
+        )
+        agg = per_value.agg(
+            *[F.coalesce(F.sum(f"__null{i}"), F.lit(0)).alias(f"f{i}") for i, c in nulls],
+            *[
+                F.count_if(F.col(key).isNotNull() & (F.col("__rows") > 1)).alias(f"f{i}")
+                for i, c in uniques
+                if c.column == key
+            ],
+        )
+        extra = [(i, c) for i, c in uniques if c.column != key]
+    done = [(i, c) for i, c in items if (i, c) not in extra]
+    rows = agg.select(
+        F.inline(F.array(*[F.struct(F.lit(i).alias("pos"), _row(c, F.col(f"f{i}")).alias("r")) for i, c in done]))
+    )
+    for i, c in extra:
+        dup = duplicate_keys(df, c.column).agg(F.count(F.lit(1)).alias("f"))
+        rows = rows.unionByName(dup.select(F.lit(i).alias("pos"), _row(c, F.col("f")).alias("r")))
+    return rows
+
+
 def quality_report(tables: dict[str, DataFrame], checks=DECLARED_CHECKS) -> DataFrame:
     """One row per check: model, column, check name, failures and passed.
 
-    ``tables`` maps model names to DataFrames. Checks are grouped per table so
-    each table is scanned once for its not-NULL checks.
+    ``tables`` maps model names to DataFrames; each model is read once.
     """
-    parts = []
     by_model: dict[str, list[tuple[int, Check]]] = {}
     for i, check in enumerate(checks):
         by_model.setdefault(check.model, []).append((i, check))
+    report = None
     for model, items in by_model.items():
-        df = tables[model]
-        nulls = [(i, c) for i, c in items if c.name == "not_null"]
-        if nulls:
-            agg = df.agg(*[F.count_if(F.col(c.column).isNull()).alias(f"f{i}") for i, c in nulls])
-            parts.append(
-                agg.select(
-                    F.inline(
-                        F.array(
-                            *[
-                                F.struct(F.lit(i).alias("pos"), _row(c, F.col(f"f{i}")).alias("r"))
-                                for i, c in nulls
-                            ]
-                        )
-                    )
-                )
-            )
-        for i, c in items:
-            if c.name == "unique":
-                dup = duplicate_keys(df, c.column).agg(F.count(F.lit(1)).alias("f"))
-                parts.append(dup.select(F.lit(i).alias("pos"), _row(c, F.col("f")).alias("r")))
-            elif c.name != "not_null":
-                raise ValueError(f"unknown check {c.name}")
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
+        part = _model_failures(tables[model], items)
+        report = part if report is None else report.unionByName(part)
     return report.orderBy("pos").select("r.*")
 
 
