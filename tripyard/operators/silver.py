@@ -70,14 +70,6 @@ REQUIRED_FIELDS = (
 
 DEFAULTS = {"passenger_count": 1}
 
-DERIVED_COLUMNS = (
-    "trip_duration_seconds",
-    "trip_duration_minutes",
-    "tip_percentage",
-    "year",
-    "month",
-)
-
 # Silver filters in the order they are applied: (step name, reject reason).
 FILTER_STEPS = (
     ("times_present", "missing_time"),

@@ -230,56 +230,69 @@ def surcharge_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, gross revenue and tips per pickup date and vendor name."""
     return reports.daily_revenue(layers.fact_trips(spark, data_dir))
 
 
 def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, mean minutes and mean miles per pickup weekday and hour."""
     return reports.hourly_demand(layers.fact_trips(spark, data_dir))
 
 
 def zone_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trips and gross revenue per pickup zone, with zone name and borough."""
     return reports.zone_monthly_revenue(layers.fact_trips(spark, data_dir), layers.zones(spark, data_dir))
 
 
 def borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trips, gross revenue and mean distance per borough pair."""
     return reports.borough_flows(layers.fact_trips(spark, data_dir), layers.zones(spark, data_dir))
 
 
 def top_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest pickup zones of each month."""
     return reports.top_pickup_zones(layers.fact_trips(spark, data_dir))
 
 
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty busiest pickup-to-dropoff routes of each month."""
     return reports.top_routes(layers.fact_trips(spark, data_dir))
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's trips and gross revenue per payment description, with trip shares."""
     return reports.payment_mix(layers.fact_trips(spark, data_dir))
 
 
 def airport_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trips from and to each airport zone, fares and flat-rate trips."""
     return reports.airport_trips(layers.staging_trips(spark, data_dir))
 
 
 def rate_code_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, gross revenue and mean fare per month and rate code."""
     return reports.rate_code_revenue(layers.staging_trips(spark, data_dir))
 
 
 def card_tip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card-trip tip rate and tipped share per month and vendor."""
     return reports.card_tip_rates(layers.fact_trips(spark, data_dir))
 
 
 def distance_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fares, minutes and fare per mile per trip distance band."""
     return reports.distance_bands(layers.fact_trips(spark, data_dir))
 
 
 def fleet_zone_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow and green pickups per zone and month, with the green share."""
     return reports.fleet_zone_share(
         layers.fact_trips(spark, data_dir, layers.YELLOW), layers.fact_trips(spark, data_dir, layers.GREEN)
     )
 
 
 def fleet_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue per vendor for the yellow and green fleets."""
     return reports.fleet_monthly_revenue(
         {
             "yellow": layers.fact_trips(spark, data_dir, layers.YELLOW),
@@ -289,44 +302,55 @@ def fleet_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vendor_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vendor's gross revenue against the previous calendar month."""
     return reports.vendor_month_over_month(monthly_revenue(spark, data_dir))
 
 
 def daily_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily trips and gross revenue with trailing seven-day means."""
     return timeline.daily_moving_average(layers.fact_trips(spark, data_dir))
 
 
 def running_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-to-date gross revenue per vendor, day by day."""
     return timeline.running_monthly_revenue(layers.fact_trips(spark, data_dir))
 
 
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup date, the most trips in progress at once and when first."""
     return timeline.peak_concurrent_trips(layers.fact_trips(spark, data_dir))
 
 
 def fare_median_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median fare per pickup zone and month."""
     return distribution.fare_median_by_zone(layers.fact_trips(spark, data_dir))
 
 
 def zone_hour_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and exact median speed per pickup borough and hour."""
     return distribution.zone_hour_speeds(layers.fact_trips(spark, data_dir), layers.zones(spark, data_dir))
 
 
 def fare_per_mile_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, fare-per-mile outliers by median absolute deviation."""
     return distribution.fare_per_mile_outliers(layers.fact_trips(spark, data_dir))
 
 
 def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, estimated 50th, 90th and 99th percentile minutes."""
     return estimates.approx_duration_percentiles(layers.fact_trips(spark, data_dir))
 
 
 def approx_distinct_trip_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the row count and an estimate of distinct trip keys."""
     return estimates.approx_distinct_trip_ids(layers.fact_trips(spark, data_dir))
 
 
 def approx_zone_fare_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup zone, the row count and an estimated median fare."""
     return estimates.approx_zone_fare_median(layers.fact_trips(spark, data_dir))
 
 
 def stratified_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A one-percent Bernoulli sample of fact trips with weights of 100."""
     return estimates.stratified_sample(layers.fact_trips(spark, data_dir))
