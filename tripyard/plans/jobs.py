@@ -37,13 +37,16 @@ def build_silver(
     silver_path: str,
     ingested_at: dt.datetime | None = None,
     rebalance: bool = False,
+    rejects_path: str | None = None,
 ) -> SilverResult:
     """Land raw files as Bronze, then clean the stored Bronze into Silver.
 
     Required fields are validated before anything is written, so a file
     lacking one fails with a single error naming every missing field. Silver is
     built from the stored Bronze, so both layers carry the same ``ingested_at``
-    and the source is read once.
+    and the source is read once. With ``rejects_path`` the rows the Silver
+    filters drop are stored there too, as raw values with the first rule each
+    breaks, replaced on every run.
     """
     pin_utc(spark)
     raw = storage.read_raw(spark, source)
@@ -53,6 +56,9 @@ def build_silver(
     bronze = storage.read_bronze(spark, bronze_path)
     cleaned = silver.clean_trips(bronze)
     storage.write_silver(cleaned, silver_path, rebalance=rebalance)
+    if rejects_path is not None:
+        rejects = silver.label_rejects(bronze).drop(storage.INGESTED_AT, storage.SOURCE_PATH)
+        rejects.write.mode("overwrite").parquet(rejects_path)
     stored = storage.read_silver(spark, silver_path, cleaned.schema)
     return SilverResult(bronze, stored.select(*cleaned.columns), silver_path, when)
 
@@ -89,6 +95,7 @@ def layer_paths(root: str) -> dict[str, str]:
     return {
         "bronze": join_path(root, "bronze"),
         "silver": join_path(root, "silver"),
+        "silver_rejects": join_path(root, "silver_rejects"),
         "gold": join_path(root, "gold"),
     }
 
@@ -108,7 +115,9 @@ def refresh(
     """
     pin_utc(spark)
     paths = layer_paths(root)
-    result = build_silver(spark, source, paths["bronze"], paths["silver"], ingested_at)
+    result = build_silver(
+        spark, source, paths["bronze"], paths["silver"], ingested_at, rejects_path=paths["silver_rejects"]
+    )
     tables = build_gold(spark, result.silver, paths["gold"])
     report = quality.quality_report(tables)
     rows = report.collect()

@@ -172,12 +172,15 @@ def required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw yellow rows the Silver filters drop, stored next to Silver, with reasons."""
-    pin_utc(spark)
-    root = new_run_folder(spark, "rejects")
-    rejects = silver.label_rejects(layers.raw_trips(spark, data_dir))
-    path = join_path(root, "silver_rejects")
-    rejects.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    paths = jobs.layer_paths(new_run_folder(spark, "rejects"))
+    jobs.build_silver(
+        spark,
+        layers.table_path(data_dir, layers.YELLOW),
+        paths["bronze"],
+        paths["silver"],
+        rejects_path=paths["silver_rejects"],
+    )
+    return spark.read.parquet(paths["silver_rejects"])
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
