@@ -10,6 +10,7 @@ the cluster's shared checkpoint location and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripyard.operators import (
     distribution,
@@ -64,6 +65,23 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fleet_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five data-quality checks on the Gold model of each fleet, yellow and green.
+
+    Both fleets go through the same Silver, staging and fact rules; the report
+    has one row per fleet and check.
+    """
+    parts = []
+    for fleet, table in (("yellow", layers.YELLOW), ("green", layers.GREEN)):
+        staging = layers.staging_trips(spark, data_dir, table)
+        fact = layers.fact_trips(spark, data_dir, table)
+        report = quality.quality_report(
+            {"stg_nyc_trips": staging, "fct_trips": fact, "mart_monthly_revenue": gold.monthly_revenue(fact)}
+        )
+        parts.append(report.select(F.lit(fleet).alias("fleet"), "*"))
+    return parts[0].unionByName(parts[1])
+
+
 def trip_id_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip keys carried by more than one fact row (uniqueness check failures)."""
     return keys.repeated_keys(layers.fact_trips(spark, data_dir))

@@ -163,25 +163,34 @@ STG_TRIPS_SQL = f"WITH {YELLOW_CTES} SELECT * FROM stg"
 # Fact table rows.
 FCT_TRIPS_SQL = f"WITH {YELLOW_CTES} SELECT * FROM fct"
 
-# The five declared checks.
-QUALITY_REPORT_SQL = f"""
-WITH {YELLOW_CTES},
-mart AS ({mart_query('fct')}),
-checks AS (
+def quality_checks_query(prefix: str = "") -> str:
+    """SELECT of the five declared checks over the ``{prefix}stg`` and ``{prefix}fct`` CTEs."""
+    return f"""
+SELECT model, column_name, check_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed
+FROM (
     SELECT 1 AS pos, 'stg_nyc_trips' AS model, 'trip_id' AS column_name, 'not_null' AS check_name,
-        (SELECT COUNT(*) FROM stg WHERE trip_id IS NULL) AS failures
+        (SELECT COUNT(*) FROM {prefix}stg WHERE trip_id IS NULL) AS failures
     UNION ALL SELECT 2, 'stg_nyc_trips', 'trip_distance', 'not_null',
-        (SELECT COUNT(*) FROM stg WHERE trip_distance IS NULL)
+        (SELECT COUNT(*) FROM {prefix}stg WHERE trip_distance IS NULL)
     UNION ALL SELECT 3, 'fct_trips', 'trip_id', 'not_null',
-        (SELECT COUNT(*) FROM fct WHERE trip_id IS NULL)
+        (SELECT COUNT(*) FROM {prefix}fct WHERE trip_id IS NULL)
     UNION ALL SELECT 4, 'fct_trips', 'trip_id', 'unique',
-        (SELECT COUNT(*) FROM (SELECT trip_id FROM fct WHERE trip_id IS NOT NULL
+        (SELECT COUNT(*) FROM (SELECT trip_id FROM {prefix}fct WHERE trip_id IS NOT NULL
                                GROUP BY trip_id HAVING COUNT(*) > 1))
     UNION ALL SELECT 5, 'mart_monthly_revenue', 'gross_revenue', 'not_null',
-        (SELECT COUNT(*) FROM mart WHERE gross_revenue IS NULL)
-)
-SELECT model, column_name, check_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed
-FROM checks ORDER BY pos
+        (SELECT COUNT(*) FROM ({mart_query(prefix + 'fct')}) WHERE gross_revenue IS NULL)
+) checks ORDER BY pos"""
+
+
+# The five declared checks.
+QUALITY_REPORT_SQL = f"WITH {YELLOW_CTES}\n{quality_checks_query()}"
+
+# The five declared checks on each fleet's Gold.
+FLEET_QUALITY_REPORT_SQL = f"""
+WITH {YELLOW_CTES}, {GREEN_CTES}
+SELECT 'yellow' AS fleet, * FROM ({quality_checks_query()})
+UNION ALL
+SELECT 'green' AS fleet, * FROM ({quality_checks_query('green_')})
 """
 
 # Trip keys on more than one fact row.
