@@ -20,6 +20,8 @@ from tripyard.sources.workspace import join_path
 
 GOLD_TABLES = ("dim_vendors", "dim_payment_types", "fct_trips", "mart_monthly_revenue")
 STAGING_VIEW = "stg_nyc_trips"
+# The fact table is stored by pickup month, so month-bounded reports prune it.
+FACT_PARTITIONS = ("trip_year", "trip_month")
 
 
 @dataclass
@@ -67,8 +69,9 @@ def build_gold(spark: SparkSession, silver_df: DataFrame, gold_root: str) -> dic
     """Build the Gold star schema from Silver and store it under ``gold_root``.
 
     Staging is published as a view (no rows stored); the two lookups, the fact
-    table and the mart are stored tables, each rebuilt in full. The mart is
-    computed from the stored fact table.
+    table (partitioned by pickup year and month) and the mart are stored
+    tables, each rebuilt in full. The mart is computed from the stored fact
+    table.
     """
     pin_utc(spark)
     staging = storage.publish_view(gold.stage_trips(silver_df), STAGING_VIEW)
@@ -77,7 +80,10 @@ def build_gold(spark: SparkSession, silver_df: DataFrame, gold_root: str) -> dic
         gold.dim_payment_types(spark), "dim_payment_types", join_path(gold_root, "dim_payment_types")
     )
     fact = storage.publish_table(
-        gold.fct_trips(staging, vendors, payments), "fct_trips", join_path(gold_root, "fct_trips")
+        gold.fct_trips(staging, vendors, payments),
+        "fct_trips",
+        join_path(gold_root, "fct_trips"),
+        partition_by=FACT_PARTITIONS,
     )
     mart = storage.publish_table(
         gold.monthly_revenue(fact), "mart_monthly_revenue", join_path(gold_root, "mart_monthly_revenue")

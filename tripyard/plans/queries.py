@@ -53,7 +53,7 @@ def fct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_folder(spark, "fact")
     staging = layers.staging_trips(spark, data_dir)
     fact = gold.fct_trips(staging, gold.dim_vendors(spark), gold.dim_payment_types(spark))
-    return storage.publish_table(fact, "fct_trips", join_path(root, "fct_trips"))
+    return storage.publish_table(fact, "fct_trips", join_path(root, "fct_trips"), partition_by=jobs.FACT_PARTITIONS)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

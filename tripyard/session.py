@@ -17,19 +17,30 @@ def pin_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# Defaults for cluster runs, applied only where the deployment sets nothing:
+# adaptive execution sizes shuffle partitions from the data (about 256 MB
+# each) and splits skewed join partitions; scans read 256 MB splits.
+CLUSTER_DEFAULTS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
+
 def build_session(app_name: str = "tripyard", master: str | None = None) -> SparkSession:
     """Create (or reuse) a session configured for the trip jobs.
 
-    Adaptive execution is left on so shuffle partitions are coalesced and
-    skewed join partitions split at run time; the UI server is kept off.
+    The time zone is pinned to UTC; the cluster defaults above fill in only
+    settings the deployment left unset. The UI server is kept off.
     """
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.ui.enabled", "false")
-    )
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    return pin_utc(builder.getOrCreate())
+    spark = builder.getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for key, value in CLUSTER_DEFAULTS.items():
+        if not configured.contains(key):
+            spark.conf.set(key, value)
+    return pin_utc(spark)

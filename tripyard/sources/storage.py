@@ -108,15 +108,18 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def publish_table(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Store a model as a Parquet table at ``path``, replacing it in full."""
-    (
-        df.write.mode("overwrite")
-        .format("parquet")
-        .option("path", path)
-        .saveAsTable(name)
-    )
-    return df.sparkSession.table(name)
+def publish_table(df: DataFrame, name: str, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Store a model as a Parquet table at ``path``, replacing it in full.
+
+    ``partition_by`` lays the table out in folders (each task writes the
+    partitions it holds; no shuffle), so readers filtering on those columns
+    skip the other folders.
+    """
+    writer = df.write.mode("overwrite").format("parquet").option("path", path)
+    if partition_by:
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+    writer.saveAsTable(name)
+    return df.sparkSession.table(name).select(*df.columns)
 
 
 def partition_counts(spark: SparkSession, silver_path: str, schema: StructType | None = None) -> DataFrame:
