@@ -64,3 +64,19 @@ def fare_per_mile_outliers(fact: DataFrame, threshold: float = 5.0) -> DataFrame
         F.count_if(F.col("__dev") > F.lit(threshold) * F.col("mad_rate")).alias("outliers"),
     )
     return summary.select(*keys, "trips", "med_rate", "mad_rate", "outliers")
+
+
+def zone_pair_medians(fact: DataFrame) -> DataFrame:
+    """Per month and pickup-dropoff zone pair: trips and exact median miles and minutes.
+
+    Typical distance and duration of each route, a base for checking route
+    pricing; both medians are exact (mean of the two middle values for an even
+    count) and computed without gathering a route in one task.
+    """
+    keys = ["trip_year", "trip_month", "pickup_location_id", "dropoff_location_id"]
+    counts = fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("trips"))
+    miles = exact_median(fact, keys, F.col("trip_distance"), "median_distance_miles")
+    minutes = exact_median(fact, keys, F.col("trip_duration_minutes"), "median_trip_minutes")
+    return null_safe_join(null_safe_join(counts, miles, keys, "left"), minutes, keys, "left").select(
+        *keys, "trips", "median_distance_miles", "median_trip_minutes"
+    )

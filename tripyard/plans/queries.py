@@ -357,6 +357,11 @@ def fare_per_mile_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution.fare_per_mile_outliers(layers.fact_trips(spark, data_dir))
 
 
+def zone_pair_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median miles and minutes per pickup-dropoff zone pair and month."""
+    return distribution.zone_pair_medians(layers.fact_trips(spark, data_dir))
+
+
 def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, estimated 50th, 90th and 99th percentile minutes."""
     return estimates.approx_duration_percentiles(layers.fact_trips(spark, data_dir))

@@ -652,3 +652,12 @@ FILTER_AMOUNTS_SQL = f"SELECT * FROM ({STANDARDIZED_YELLOW}) WHERE fare_amount >
 
 # Fact rows whose vendor name is NULL.
 CHECK_NOT_NULL_SQL = f"WITH {YELLOW_CTES} SELECT * FROM fct WHERE vendor_name IS NULL"
+
+# Exact median miles and minutes per zone pair and month.
+ZONE_PAIR_MEDIANS_SQL = f"""
+WITH {YELLOW_CTES}
+SELECT trip_year, trip_month, pickup_location_id, dropoff_location_id, COUNT(*) AS trips,
+    CAST(quantile_cont(trip_distance, 0.5) AS DOUBLE) AS median_distance_miles,
+    CAST(quantile_cont(trip_duration_minutes, 0.5) AS DOUBLE) AS median_trip_minutes
+FROM fct GROUP BY ALL
+"""
