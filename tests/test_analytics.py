@@ -207,8 +207,7 @@ def test_forecast_beats_same_hour_last_week(spark, silver01):
 
 
 def test_zone_clusters_cover_every_pickup_zone(spark, sf001):
-    clusters = q.stg_trips  # the staging model names the pickup zones
-    zones = {r[0] for r in clusters(spark, sf001).select("pickup_location_id").distinct().collect()}
+    zones = {r[0] for r in q.stg_trips(spark, sf001).select("pickup_location_id").distinct().collect()}
     got = an.zone_clusters(spark, sf001).collect()
     assert {r.pickup_location_id for r in got} == zones
     assert {r.cluster for r in got} <= set(range(8))

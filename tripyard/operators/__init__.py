@@ -1,0 +1 @@
+"""DataFrame -> DataFrame building blocks: cleaning, modelling, checks, reports and analytics."""

@@ -1,0 +1 @@
+"""Structured Streaming landing, cleaning, revenue, windowed counts and de-duplication."""
