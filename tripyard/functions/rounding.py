@@ -57,7 +57,13 @@ def round_half_away_sql(x: str, places: int = 2) -> str:
     tie = f"({up} - {mag} = CAST(0.5 AS DOUBLE))"
     shrinks = f"(CASE WHEN {p} > 0 THEN {err} < 0 ELSE {err} > 0 END)"
     corrected = f"(CASE WHEN {tie} AND {shrinks} THEN {up} - CAST(1 AS DOUBLE) ELSE {up} END)"
-    return f"(CASE WHEN ({x}) IS NULL THEN CAST(NULL AS DOUBLE) ELSE signum({p}) * {corrected} / {s} END)"
+    # beyond 2**53 / scale the spacing of doubles exceeds the rounding step, so
+    # the nearest double to the rounded value is the value itself
+    big = f"CAST({2.0 ** 53 / 10 ** places!r} AS DOUBLE)"
+    return (
+        f"(CASE WHEN ({x}) IS NULL THEN CAST(NULL AS DOUBLE) WHEN abs({x}) >= {big} THEN ({x}) "
+        f"ELSE signum({p}) * {corrected} / {s} END)"
+    )
 
 
 def round_half_away(x: str, places: int = 2) -> Column:
@@ -76,8 +82,13 @@ def round_column(name: str, places: int = 2) -> Column:
 
 
 def _cents(col: Column) -> Column:
-    """Whole cents when the value sits exactly on the cent grid, else NULL."""
-    cents = F.round(col * F.lit(100.0), 0)
+    """Whole cents when the value sits exactly on the cent grid, else NULL.
+
+    ``rint`` (a JVM intrinsic, unlike ``round``'s decimal arithmetic) finds the
+    nearest whole cent; the value is on the grid exactly when that cent, back
+    in dollars, is the same double.
+    """
+    cents = F.rint(col * F.lit(100.0))
     return F.when(cents / F.lit(100.0) == col, cents.try_cast("bigint"))
 
 

@@ -28,7 +28,11 @@ def gold_round(x: str, places: int = 2) -> str:
     shrinks = f"(CASE WHEN {p} > 0 THEN {err} < 0 ELSE {err} > 0 END)"
     tie = f"({mag} - floor({mag}) = 0.5)"
     body = f"sign({p}) * (CASE WHEN {tie} AND {shrinks} THEN round({mag}) - 1 ELSE round({mag}) END) / {s}"
-    return f"(CASE WHEN ({x}) IS NULL THEN NULL WHEN isnan({x}) OR isinf({x}) THEN ({x}) ELSE {body} END)"
+    big = f"CAST({2.0 ** 53 / 10 ** places!r} AS DOUBLE)"
+    return (
+        f"(CASE WHEN ({x}) IS NULL THEN NULL WHEN isnan({x}) OR isinf({x}) OR abs({x}) >= {big} THEN ({x}) "
+        f"ELSE {body} END)"
+    )
 
 
 def silver_round(x: str) -> str:
