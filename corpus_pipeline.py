@@ -7,11 +7,15 @@ at most.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.llm.decontaminate import decontaminate
 from tripyard.llm.neardup import near_duplicates
+from tripyard.llm.packing import pack_documents
+from tripyard.llm.pii import redact
 from tripyard.llm.tables import read_table, stored
 from tripyard.llm.toxicity import score_toxicity, train_on_labels
 
@@ -25,13 +29,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the least id.
 
-    Of rows that repeat an id, the one with the least text stays. Documents
-    without words are in no group and all stay.
+    Documents without words or without an id are in no one's way and stay; a row that
+    repeats another's id and text goes.
     """
     groups = near_duplicates(docs)
     dropped = groups.where("not kept").select("doc_id").distinct()
-    kept = docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"]), "left_anti")
-    return kept
+    kept = docs.join(dropped, "doc_id", "left_anti").withColumn("__text", F.xxhash64("text"))
+    return kept.dropDuplicates(["doc_id", "__text"]).drop("__text")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,10 +48,22 @@ def with_length(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """All documents, with labels in place of personal data."""
+    return with_length(redact(docs))
+
+
+def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Training sequences of at most 4096 tokens, one row per piece of a document."""
+    return pack_documents(docs, tokenizer_file=os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
 STAGES = [
     ("toxicity", drop_toxic),
     ("near duplicates", drop_near_duplicates),
     ("benchmark decontamination", drop_benchmark_passages),
+    ("personal data", redact_personal_data),
+    ("packing", pack),
 ]
 
 

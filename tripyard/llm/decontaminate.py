@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.llm.tables import read_table
-from tripyard.llm.words import ALPHANUMERIC, hash_words
+from tripyard.llm.words import ALPHANUMERIC, Vocabulary, hash_words
 from tripyard.llm.workers import ship_library
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -114,20 +114,15 @@ class _Matcher:
 
     def __init__(self, items: list[tuple[str, str]], window: int):
         hashes, offsets = hash_words(pa.array([text for _, text in items], pa.string()), ALPHANUMERIC)
-        self.words = np.unique(hashes)
-        numbers = np.searchsorted(self.words, hashes)
+        self.words = Vocabulary(hashes)
+        numbers = self.words.numbers(hashes)
         runs = [numbers[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])]
         self.shortest = min([window, *(len(run) for run in runs if run)])
         self.automaton = SuffixAutomaton([(item, run) for (item, _), run in zip(items, runs)], window)
 
     def match(self, texts: pa.Array, earlier: pa.Array) -> pa.Array:
         hashes, offsets = hash_words(texts, ALPHANUMERIC)
-        flags = np.zeros(1 << 20, bool)
-        flags[self.words & np.uint64(len(flags) - 1)] = True
-        maybe = np.flatnonzero(flags[hashes & np.uint64(len(flags) - 1)])
-        numbers = np.searchsorted(self.words, hashes[maybe])
-        known = self.words[np.minimum(numbers, len(self.words) - 1)] == hashes[maybe] if len(self.words) else maybe < 0
-        places, numbers = maybe[known], numbers[known]
+        places, numbers = self.words.find(hashes)
         # Only unbroken runs of item words within one text can hold a hit.
         rows = np.searchsorted(offsets, places, "right") - 1
         cuts = np.flatnonzero((np.diff(places) != 1) | (np.diff(rows) != 0)) + 1

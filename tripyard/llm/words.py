@@ -77,3 +77,27 @@ def hash_words(texts: pa.Array, byte_values: np.ndarray) -> tuple[np.ndarray, np
         row = end
     hashes = np.concatenate(found) if found else np.empty(0, np.uint64)
     return hashes, np.concatenate(([0], np.cumsum(counts)))
+
+
+class Vocabulary:
+    """A set of words, numbered, that is quick to find among very many others."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.hashes = np.unique(hashes)
+        self._flags = np.zeros(1 << 20, bool)
+        self._flags[self._slots(self.hashes)] = True
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes & np.uint64(len(self._flags) - 1)
+
+    def numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """The numbers of words that are all in the vocabulary."""
+        return np.searchsorted(self.hashes, hashes)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of words that are in the vocabulary, and their numbers."""
+        maybe = np.flatnonzero(self._flags[self._slots(hashes)])
+        numbers = self.numbers(hashes[maybe])
+        known = numbers < len(self.hashes)
+        known[known] = self.hashes[numbers[known]] == hashes[maybe[known]]
+        return maybe[known], numbers[known]
