@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.llm.tables import read_table
-from tripyard.llm.words import ALPHANUMERIC, Vocabulary, hash_words
+from tripyard.llm.words import ALPHANUMERIC, Vocabulary, hash_words, in_slices
 from tripyard.llm.workers import ship_library
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -184,7 +184,11 @@ def _matching(matcher: Broadcast):
 
     @F.arrow_udf(_MATCH_TYPE)
     def match(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        return matcher.value.match(texts, earlier)
+        parts, at = [], 0
+        for part in in_slices(texts):
+            parts.append(matcher.value.match(part, earlier.slice(at, len(part))))
+            at += len(part)
+        return pa.concat_arrays(parts)
 
     return match
 

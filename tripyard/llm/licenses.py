@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.llm.tables import read_table
-from tripyard.llm.words import ALPHANUMERIC, Vocabulary, hash_words
+from tripyard.llm.words import ALPHANUMERIC, Vocabulary, hash_words, in_slices
 from tripyard.llm.workers import ship_library
 
 #: Phrases that name a license wherever they stand.
@@ -127,8 +127,8 @@ def notice_word_frequency(docs: DataFrame, *, text_col: str = "text") -> dict[in
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Vocabulary(np.concatenate([_hashes(text) for _, text, _ in NOTICES]))
         totals = np.zeros(len(words.hashes), np.int64)
-        for batch in batches:
-            hashes, offsets = hash_words(batch[0], ALPHANUMERIC)
+        for part in (part for batch in batches for part in in_slices(batch[0])):
+            hashes, offsets = hash_words(part, ALPHANUMERIC)
             places, numbers = words.find(hashes)
             rows = np.searchsorted(offsets, places, "right") - 1
             pairs = np.unique(rows * len(totals) + numbers)
@@ -142,7 +142,7 @@ def notice_word_frequency(docs: DataFrame, *, text_col: str = "text") -> dict[in
 def _scanning(index: Broadcast):
     @F.arrow_udf(_SCAN_TYPE)
     def scan(texts: pa.Array) -> pa.Array:
-        return index.value.scan(texts)
+        return pa.concat_arrays([index.value.scan(part) for part in in_slices(texts)])
 
     return scan
 

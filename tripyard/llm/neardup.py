@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tripyard.llm.components import connected_components
 from tripyard.llm.tables import read_table, stored
-from tripyard.llm.words import SPACED, hash_words, mix
+from tripyard.llm.words import SPACED, hash_words, in_slices, mix
 from tripyard.llm.workers import ship_library
 
 BANDS, ROWS = 48, 6
@@ -46,14 +46,15 @@ def _ranks() -> np.ndarray:
 
 def _shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """Each text's distinct runs of ``words`` words, as sorted hashes."""
-    hashes, offsets = hash_words(texts, SPACED)
-    for start, end in zip(offsets[:-1], offsets[1:]):
-        run = hashes[start:end]
-        size = max(1, min(words, len(run)))
-        shingles = np.zeros(max(0, len(run) - size + 1), np.uint64)
-        for place in range(size):
-            shingles = mix(shingles + run[place : len(run) - size + 1 + place])
-        yield np.unique(shingles)
+    for part in in_slices(texts):
+        hashes, offsets = hash_words(part, SPACED)
+        for start, end in zip(offsets[:-1], offsets[1:]):
+            run = hashes[start:end]
+            size = max(1, min(words, len(run)))
+            shingles = np.zeros(max(0, len(run) - size + 1), np.uint64)
+            for place in range(size):
+                shingles = mix(shingles + run[place : len(run) - size + 1 + place])
+            yield np.unique(shingles)
 
 
 def _sketching(words: int):
@@ -197,7 +198,7 @@ def near_duplicates(
         .join(sets, "node").select("bucket", "pair", "node", "group", "shingles")
         .groupBy("bucket", "pair").applyInArrow(_links_in_blocks(percent), "a long, b long")
     )
-    groups = connected_components(led.unionAll(crossed))
+    groups = connected_components(stored(led.unionAll(crossed), "confirmed"))
 
     named = groups.join(nodes.select(F.col("content").alias("node"), "id"), "node")
     names = named.groupBy("component").agg(F.min("id").alias("component_id"))

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.llm.tables import read_table
+from tripyard.llm.words import in_slices
 from tripyard.llm.workers import ship_library
 
 _WORDS_AT_ONCE = 20_000
@@ -49,19 +50,6 @@ class Example:
     loss: int
 
 
-def _tokenizing(path: str, end_id: int):
-    @F.arrow_udf("array<int>")
-    def tokenize(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
-        for batch in texts:
-            yield token_ids(tokenizer, batch, end_id)
-
-    return tokenize
-
-
 def token_ids(tokenizer, texts: pa.Array, end_id: int) -> pa.Array:
     """Each text's token ids and the end id, for tokenizers that no token crosses white space in.
 
@@ -146,20 +134,26 @@ def pack_documents(
     ``end_id``, so null and empty texts are one token long. Ids may repeat or be null.
     """
     ship_library(docs.sparkSession)
-    tokens = docs.select(F.col(id_col).alias("id"), _tokenizing(tokenizer_file, end_id)(F.col(text_col)).alias("ids"))
-    id_type = tokens.schema["id"].dataType.simpleString()
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    id_type = texts.schema["id"].dataType.simpleString()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(tokenizer_file)
+        tokenizer.encode_special_tokens = True
         held: dict[int, tuple] = {}
 
         def examples() -> Iterator[Example]:
             key = 0
             for batch in batches:
-                for name, ids in zip(batch["id"], batch["ids"]):
-                    values = np.asarray(ids.values)
-                    held[key] = name.as_py(), values.copy(), len(values)
-                    yield Example(key, 0, len(values), len(values))
-                    key += 1
+                names = iter(batch["id"])
+                for part in in_slices(batch["text"]):
+                    for ids in token_ids(tokenizer, part, end_id):
+                        values = np.array(ids.values)
+                        held[key] = next(names).as_py(), values, len(values)
+                        yield Example(key, 0, len(values), len(values))
+                        key += 1
 
         number = TaskContext.get().partitionId() << 33
         rows: list[tuple] = []
@@ -184,7 +178,7 @@ def pack_documents(
         ("id", pa.string() if id_type == "string" else pa.int64()), *((name, pa.int64()) for name in
         ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")), *([("ids", pa.list_(pa.int32()))] if keep_ids else []),
     ])
-    packed = tokens.mapInArrow(pieces, f"id {id_type}, {_PIECES}" + ", ids array<int>" * keep_ids)
+    packed = texts.mapInArrow(pieces, f"id {id_type}, {_PIECES}" + ", ids array<int>" * keep_ids)
     return packed.withColumnRenamed("id", id_col)
 
 

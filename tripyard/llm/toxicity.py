@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.llm.tables import read_table
-from tripyard.llm.words import SPACED, hash_words, mix
+from tripyard.llm.words import SPACED, hash_words, in_slices, mix
 from tripyard.llm.workers import ship_library
 
 #: Words of each symbol, in English, German, French and Spanish.
@@ -224,7 +224,7 @@ def labelled_sample(
 def _scoring(model: Broadcast):
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.value.score(texts), pa.float64())
+        return pa.array(np.concatenate([model.value.score(part) for part in in_slices(texts)]), pa.float64())
 
     return score
 

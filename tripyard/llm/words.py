@@ -11,6 +11,8 @@ about 2**-64, which the operators treat as never.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -43,6 +45,14 @@ SPACED = _byte_values(lambda b: b != 32 and not 9 <= b <= 13)
 ALPHANUMERIC = _byte_values(lambda b: b >= 128 or chr(b).isalnum())
 
 
+def in_slices(texts: pa.Array, size: int = 4 << 20) -> Iterator[pa.Array]:
+    """The batch in slices of about ``size`` bytes, which bounds what is made of each at a time."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    cuts = np.flatnonzero(np.diff(sizes // size)) + 1
+    for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(texts)]):
+        yield texts.slice(start, end - start)
+
+
 def hash_words(texts: pa.Array, byte_values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the offsets of each text's words.
 
