@@ -6,12 +6,14 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.test_worked_example import A, D, E, RAW_SCHEMA, T, faulty_copies
 from tripyard.operators import silver
 from tripyard.operators.silver import MissingColumnsError
-from tripyard.plans import jobs
+from tripyard.plans import jobs, layers
+from tripyard.plans import queries as q
 from tripyard.sources import storage
 
 
@@ -151,3 +153,26 @@ def test_required_columns_report(spark, sf0001):
     assert rows[("yellow_trips", "pickup_datetime")] == ("tpep_pickup_datetime", True)
     assert rows[("green_trips", "dropoff_datetime")] == ("lpep_dropoff_datetime", True)
     assert rows[("green_trips", "rate_code_id")] == ("RatecodeID", True)
+
+
+def test_a_missing_silver_is_an_error_and_an_empty_one_is_not(spark, sf0001, scratch_dir):
+    rows = layers.silver_trips(spark, sf0001)
+    with pytest.raises(AnalysisException):
+        storage.read_silver(spark, os.path.join(scratch_dir, "missing"), rows.schema)
+    path = os.path.join(scratch_dir, "silver")
+    storage.write_silver(rows.limit(0), path)
+    assert storage.read_silver(spark, path, rows.schema).count() == 0
+
+
+def test_gold_jobs_leave_other_tables_alone_and_stored_gold_can_be_checked(spark, sf0001, scratch_dir):
+    spark.range(3).write.saveAsTable("fct_trips")
+    silver_path, gold_root = os.path.join(scratch_dir, "silver"), os.path.join(scratch_dir, "gold")
+    storage.write_silver(layers.silver_trips(spark, sf0001), silver_path)
+    jobs.build_gold(spark, storage.read_silver(spark, silver_path), gold_root)
+    assert spark.table("fct_trips").count() == 3
+    spark.sql("DROP TABLE fct_trips")
+    checked = {(row.model, row.column_name, row.check_name): row.failures for row in jobs.check_gold(spark, silver_path, gold_root).collect()}
+    declared = q.quality_report(spark, sf0001).collect()
+    assert checked == {(row.model, row.column_name, row.check_name): row.failures for row in declared}
+    with pytest.raises(AnalysisException):
+        jobs.check_gold(spark, silver_path, os.path.join(scratch_dir, "missing"))

@@ -3,8 +3,10 @@
     python -m tripyard bronze-to-silver --input-path RAW --bronze-output B --silver-output S
     python -m tripyard silver-to-gold --silver-path S --gold-root G
     python -m tripyard refresh --input-path RAW --root ROOT
+    python -m tripyard check --silver-path S --gold-root G
 
-``refresh`` exits non-zero when a data-quality check fails.
+``refresh`` and ``check`` exit non-zero when a data-quality check
+fails; ``check`` reads the stored tables and rebuilds nothing.
 """
 
 from __future__ import annotations
@@ -36,6 +38,13 @@ def main(argv: list[str] | None = None) -> int:
     ref.add_argument("--input-path", required=True)
     ref.add_argument("--root", required=True)
 
+    chk = sub.add_parser("check", help="run the checks on stored Gold")
+    chk.add_argument("--silver-path", required=True)
+    chk.add_argument("--gold-root", required=True)
+
+    for builds_tables in (s2g, ref):
+        builds_tables.add_argument("--database", default="tripyard", help="catalog database that holds the Gold tables")
+
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
@@ -43,10 +52,16 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "bronze-to-silver":
         jobs.build_silver(spark, args.input_path, args.bronze_output, args.silver_output, rebalance=args.rebalance)
     elif args.command == "silver-to-gold":
-        jobs.build_gold(spark, storage.read_silver(spark, args.silver_path), args.gold_root)
+        jobs.build_gold(spark, storage.read_silver(spark, args.silver_path), args.gold_root, args.database)
+    elif args.command == "check":
+        report = jobs.check_gold(spark, args.silver_path, args.gold_root)
+        rows = report.collect()
+        for row in rows:
+            print(row)
+        return int(not all(row.passed for row in rows))
     else:
         try:
-            report = jobs.refresh(spark, args.input_path, args.root)
+            report = jobs.refresh(spark, args.input_path, args.root, database=args.database)
         except quality.QualityCheckFailed as failure:
             for row in failure.report_rows:
                 print(row, file=sys.stderr)

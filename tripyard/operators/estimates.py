@@ -1,6 +1,6 @@
 """Approximate aggregates and sampling.
 
-Sketches (quantile summaries, HyperLogLog++) merge map-side, so per-group
+Sketches (quantile summaries, HyperLogLog) merge map-side, so per-group
 state crossing the network is bounded by the sketch size, not the group size;
 the stated error bounds hold for any group size. Sampling is a per-row
 Bernoulli draw inside each task, with no shuffle.
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 # Rank error 1/accuracy: 0.1% here, within a 1% error budget.
 QUANTILE_ACCURACY = 1000
-# Relative standard deviation 0.4%: a 2% budget is five deviations.
-DISTINCT_RSD = 0.004
+# 2^16 registers: a relative standard deviation of 0.4%, so a 2% budget is five deviations.
+DISTINCT_REGISTERS_LOG2 = 16
 
 
 def approx_duration_percentiles(fact: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def approx_distinct_trip_ids(fact: DataFrame) -> DataFrame:
     """Per month: exact row count and estimated number of distinct trip keys."""
     return fact.groupBy("trip_year", "trip_month").agg(
         F.count(F.lit(1)).alias("trips"),
-        F.approx_count_distinct("trip_id", DISTINCT_RSD).alias("approx_distinct_trip_ids"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("trip_id", DISTINCT_REGISTERS_LOG2)).alias("approx_distinct_trip_ids"),
     )
 
 

@@ -1,7 +1,7 @@
 """Hourly pickup forecasts for the busiest zones.
 
 The forecast for an hour is the mean pickup count of the same zone, weekday
-and hour over the last ``weeks`` whole weeks before the forecast month -- a
+and hour over all whole weeks of the history before the forecast month -- a
 seasonal mean that smooths the week-to-week noise a same-hour-last-week
 forecast carries. Everything is aggregates: pickups per (zone, weekday, hour)
 and per (zone, hour), joined on keys; the hour grid is generated per zone with
@@ -26,7 +26,6 @@ def demand_forecast(
     month_end: dt.datetime = dt.datetime(2024, 1, 1),
     history_start: dt.datetime = dt.datetime(2023, 1, 1),
     zones: int = 20,
-    weeks: int = 8,
 ) -> DataFrame:
     """Per target zone and hour of the forecast month: actual and forecast pickups.
 
@@ -51,6 +50,7 @@ def demand_forecast(
         .select("pickup_location_id")
     )
     busiest = F.broadcast(busiest)
+    weeks = (month_start - history_start).days // 7
     window_start = month_start - dt.timedelta(weeks=weeks)
     recent = history.where(F.col("pickup_datetime") >= _ts(window_start)).join(busiest, "pickup_location_id")
     seasonal = recent.groupBy(

@@ -95,8 +95,10 @@ def pagerank(fact: DataFrame, damping: float = DAMPING, tol: float = 1e-9, max_i
             .agg(F.max(F.abs(F.col("rank") - F.col("__prev"))).alias("d"))
             .first()["d"]
         )
-        if change is not None and change < tol:
+        if change is None or change < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {change} after {done} iterations")
     total = F.sum("rank").over(everyone)
     return ranks.select(F.col("zone_id").cast("int").alias("zone_id"), (F.col("rank") / total).alias("rank"))
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripyard.operators import gold, quality, silver
 from tripyard.session import pin_utc
 from tripyard.sources import storage
-from tripyard.sources.workspace import join_path
+from tripyard.sources.workspace import join_path, new_run_name
 
 GOLD_TABLES = ("dim_vendors", "dim_payment_types", "fct_trips", "mart_monthly_revenue")
 STAGING_VIEW = "stg_nyc_trips"
@@ -65,28 +65,32 @@ def build_silver(
     return SilverResult(bronze, stored.select(*cleaned.columns), silver_path, when)
 
 
-def build_gold(spark: SparkSession, silver_df: DataFrame, gold_root: str) -> dict[str, DataFrame]:
+def build_gold(
+    spark: SparkSession, silver_df: DataFrame, gold_root: str, database: str | None = None
+) -> dict[str, DataFrame]:
     """Build the Gold star schema from Silver and store it under ``gold_root``.
 
     Staging is published as a view (no rows stored); the two lookups, the fact
     table (partitioned by pickup year and month) and the mart are stored
     tables, each rebuilt in full. The mart is computed from the stored fact
-    table.
+    table. They are registered in ``database``, or in one made for this run.
     """
     pin_utc(spark)
+    database = database or new_run_name("gold")
     staging = storage.publish_view(gold.stage_trips(silver_df), STAGING_VIEW)
-    vendors = storage.publish_table(gold.dim_vendors(spark), "dim_vendors", join_path(gold_root, "dim_vendors"))
+    vendors = storage.publish_table(gold.dim_vendors(spark), "dim_vendors", join_path(gold_root, "dim_vendors"), database=database)
     payments = storage.publish_table(
-        gold.dim_payment_types(spark), "dim_payment_types", join_path(gold_root, "dim_payment_types")
+        gold.dim_payment_types(spark), "dim_payment_types", join_path(gold_root, "dim_payment_types"), database=database
     )
     fact = storage.publish_table(
         gold.fct_trips(staging, vendors, payments),
         "fct_trips",
         join_path(gold_root, "fct_trips"),
         partition_by=FACT_PARTITIONS,
+        database=database,
     )
     mart = storage.publish_table(
-        gold.monthly_revenue(fact), "mart_monthly_revenue", join_path(gold_root, "mart_monthly_revenue")
+        gold.monthly_revenue(fact), "mart_monthly_revenue", join_path(gold_root, "mart_monthly_revenue"), database=database
     )
     return {
         STAGING_VIEW: staging,
@@ -97,6 +101,17 @@ def build_gold(spark: SparkSession, silver_df: DataFrame, gold_root: str) -> dic
     }
 
 
+def check_gold(spark: SparkSession, silver_path: str, gold_root: str) -> DataFrame:
+    """Run the declared checks on the Gold tables as they are stored; nothing is rebuilt.
+
+    The staging model is a view, so it is checked on stored Silver. A missing table
+    is an error.
+    """
+    pin_utc(spark)
+    tables = {name: spark.read.parquet(join_path(gold_root, name)) for name in GOLD_TABLES}
+    return quality.quality_report(tables | {STAGING_VIEW: gold.stage_trips(storage.read_silver(spark, silver_path))})
+
+
 def layer_paths(root: str) -> dict[str, str]:
     return {
         "bronze": join_path(root, "bronze"),
@@ -112,6 +127,7 @@ def refresh(
     root: str,
     ingested_at: dt.datetime | None = None,
     raise_on_failure: bool = True,
+    database: str | None = None,
 ) -> DataFrame:
     """Refresh every layer from raw files to Gold, then run the checks.
 
@@ -124,7 +140,7 @@ def refresh(
     result = build_silver(
         spark, source, paths["bronze"], paths["silver"], ingested_at, rejects_path=paths["silver_rejects"]
     )
-    tables = build_gold(spark, result.silver, paths["gold"])
+    tables = build_gold(spark, result.silver, paths["gold"], database)
     report = quality.quality_report(tables)
     rows = report.collect()
     if raise_on_failure and any(not r.passed for r in rows):

@@ -26,7 +26,7 @@ from tripyard.operators import (
 from tripyard.plans import jobs, layers
 from tripyard.session import pin_utc
 from tripyard.sources import storage, warehouse
-from tripyard.sources.workspace import join_path, new_run_folder
+from tripyard.sources.workspace import join_path, new_run_folder, new_run_name
 
 # ---------------------------------------------------------------- Gold model
 
@@ -53,7 +53,7 @@ def fct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_folder(spark, "fact")
     staging = layers.staging_trips(spark, data_dir)
     fact = gold.fct_trips(staging, gold.dim_vendors(spark), gold.dim_payment_types(spark))
-    return storage.publish_table(fact, "fct_trips", join_path(root, "fct_trips"), partition_by=jobs.FACT_PARTITIONS)
+    return storage.publish_table(fact, "fct_trips", join_path(root, "fct_trips"), jobs.FACT_PARTITIONS, database=new_run_name("facts"))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

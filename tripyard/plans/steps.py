@@ -24,7 +24,7 @@ from tripyard.functions.trips import (
 from tripyard.operators import gold, quality, silver
 from tripyard.plans import layers
 from tripyard.sources import storage
-from tripyard.sources.workspace import join_path, new_run_folder
+from tripyard.sources.workspace import join_path, new_run_folder, new_run_name
 
 # A fixed ingestion instant, so the tagged rows are reproducible.
 FIXED_INGESTION = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -77,7 +77,8 @@ def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly revenue mart stored as a table and read through its name."""
     path = join_path(new_run_folder(spark, "table"), "mart_monthly_revenue")
     return storage.publish_table(
-        gold.monthly_revenue(layers.fact_trips(spark, data_dir)), "mart_monthly_revenue", path
+        gold.monthly_revenue(layers.fact_trips(spark, data_dir)), "mart_monthly_revenue", path,
+        database=new_run_name("mart"),
     )
 
 

@@ -17,12 +17,17 @@ def pin_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
-# Defaults for cluster runs, applied only where the deployment sets nothing:
-# adaptive execution sizes shuffle partitions from the data (about 256 MB
-# each) and splits skewed join partitions; scans read 256 MB splits.
+# Defaults for cluster runs, applied only where the deployment sets nothing.
+# Adaptive execution merges small shuffle partitions into ones of about 256 MB
+# and splits skewed join partitions, but never adds partitions for a large
+# shuffle, so shuffles start with many. Streaming state stays on local disk,
+# not on the heap, since de-duplication remembers every record.
 CLUSTER_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.files.maxPartitionBytes": "256m",

@@ -9,8 +9,8 @@
 * Gold tables are stored as Parquet tables registered in the session catalog
   and rebuilt in full; the staging model is a view that stores no rows.
 
-Writes go through Spark's file committer, so a job that dies half-way leaves
-the previous output or nothing, never a mix; re-running replaces it.
+Replacing a layer deletes the old output first, so a job that dies half-way can
+leave nothing, but never a mix; re-running restores it.
 """
 
 from __future__ import annotations
@@ -89,17 +89,13 @@ def read_silver(spark: SparkSession, path: str, schema: StructType | None = None
     """Read stored Silver, exposing ``year`` and ``month`` as columns.
 
     An empty partitioned write leaves no files to infer from, so the writer's
-    schema can be passed along; with it an empty Silver reads as zero rows.
+    schema can be passed along; with it an empty Silver reads as zero rows. A
+    missing path is an error either way.
     """
     reader = spark.read.option("basePath", path)
     if schema is not None:
         reader = reader.schema(schema)
-    try:
-        return reader.parquet(path)
-    except Exception:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema)
+    return reader.parquet(path)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -108,9 +104,14 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def publish_table(df: DataFrame, name: str, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+def publish_table(
+    df: DataFrame, name: str, path: str, partition_by: tuple[str, ...] = (), *, database: str
+) -> DataFrame:
     """Store a model as a Parquet table at ``path``, replacing it in full.
 
+    The table is registered in ``database``, which is created if need be and
+    should belong to these jobs: a table of that name in it is replaced.
+
     ``partition_by`` lays the table out in folders (each task writes the
     partitions it holds; no shuffle), so readers filtering on those columns
     skip the other folders.
@@ -118,8 +119,10 @@ def publish_table(df: DataFrame, name: str, path: str, partition_by: tuple[str,
     writer = df.write.mode("overwrite").format("parquet").option("path", path)
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name).select(*df.columns)
+    spark = df.sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    writer.saveAsTable(f"`{database}`.`{name}`")
+    return spark.table(f"`{database}`.`{name}`").select(*df.columns)
 
 
 def partition_counts(spark: SparkSession, silver_path: str, schema: StructType | None = None) -> DataFrame:

@@ -24,6 +24,8 @@ def shared_root(spark: SparkSession) -> str:
     root = sc.getConf().get(_CHECKPOINT_KEY, None) or spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
         root = sc.getCheckpointDir()
+    if not root and not sc.master.startswith("local"):
+        raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that the driver and all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="tripyard-checkpoints-")
     if not sc.getCheckpointDir():
@@ -31,6 +33,11 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def new_run_name(label: str) -> str:
+    """A name for one run's database or folder, which no other run uses."""
+    return f"tripyard_{label}_{uuid.uuid4().hex[:12]}"
+
+
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path under the shared root for one run."""
     return f"{shared_root(spark)}/tripyard-{label}-{uuid.uuid4().hex[:12]}"

@@ -47,7 +47,7 @@ def streaming_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_zone_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pickups per zone and event-time hour, windows closed by a watermark."""
+    """Pickups per zone and event-time hour, with a flag for hours that have passed."""
     paths = ingest.StreamPaths.under(new_run_folder(spark, "stream-zone-hours"), "zone_hour_counts")
     ingest.count_zone_hours(_stream(spark, data_dir), paths)
     return spark.read.parquet(paths.output)
