@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tripyard.llm.tables import read_table
 from tripyard.llm.words import ALPHANUMERIC, Vocabulary, hash_words, in_slices
-from tripyard.llm.workers import ship_library
+from tripyard.llm.workers import prepare_workers
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _MATCH_TYPE = "struct<n_words: long, n_hit: long, items: array<string>, spans: array<struct<start: long, end: long>>, cleaned: string>"
@@ -190,7 +190,7 @@ def _matching(matcher: Broadcast):
             at += len(part)
         return pa.concat_arrays(parts)
 
-    return match
+    return match.asNondeterministic()  # else a filter on the result matches every text a second time
 
 
 def _blocks(benchmark: DataFrame, item_col: str, text_col: str, block_chars: int) -> Iterator[list[tuple[str, str]]]:
@@ -218,7 +218,7 @@ def match_benchmark(
     an id goes by the empty string. Every row and column of ``docs`` stays.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     matched = docs.withColumn(into, F.lit(None).cast(_MATCH_TYPE))
     for number, block in enumerate(_blocks(benchmark, item_col, item_text_col, block_chars)):
         shared = spark.sparkContext.broadcast(_Matcher(block, window))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.llm.tables import read_table, stored
-from tripyard.llm.workers import ship_library
+from tripyard.llm.workers import prepare_workers
 
 _BUCKETS = 1 << 15
 #: A text counts as at most so many independent trigrams; neighbours repeat each other.
@@ -55,7 +55,7 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def fit_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     """The languages of labelled documents, and the log chance of each trigram bucket in each."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows = docs.where("text is not null and lang is not null").select("text", "lang")
     counts = rows.mapInArrow(_count_trigrams, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     found = counts.toArrow()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tripyard.llm.suffixtree import SuffixTree, packed_contexts
 from tripyard.llm.tables import read_table, stored
-from tripyard.llm.workers import ship_library
+from tripyard.llm.workers import prepare_workers
 
 _BLOCK_BYTES = 12 << 20
 #: Contexts rarer than this share of all symbols are left out, so each length has fewer than its inverse.
@@ -124,7 +124,7 @@ def score_texts(docs: DataFrame, held_out: F.Column, *, id_col: str = "doc_id",
     have only the end. Ids may repeat or be null.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     rows = docs.select(F.col(id_col).alias("id"), held_out.alias("held_out"), F.coalesce(text_col, F.lit("")).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
     blocks = stored(rows.mapInArrow(_into_blocks, f"id {id_type}, held_out boolean, text string, block long"), "text-blocks")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tripyard.llm.tables import read_table
 from tripyard.llm.words import ALPHANUMERIC, Vocabulary, hash_words, in_slices
-from tripyard.llm.workers import ship_library
+from tripyard.llm.workers import prepare_workers
 
 #: Phrases that name a license wherever they stand.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
@@ -64,7 +64,8 @@ class NoticeIndex:
             phrases = [_hashes(phrase) for phrase in needed]
             whole = np.array([0, len(words)])
             self.notices.append((label, words, [(int(_places(words, whole, phrase)[0]), phrase) for phrase in phrases]))
-            rarest = sorted({int(word) for word in words}, key=lambda word: (frequency.get(word, 0), word))[:rare_words]
+            seen = {int(word) for word in words if frequency.get(int(word))}  # others can't be found
+            rarest = sorted(seen, key=lambda word: (frequency[word], word))[:rare_words]
             for place, word in enumerate(words.tolist()):
                 if word in rarest:
                     postings[word].append((number, place))
@@ -122,7 +123,7 @@ _SCAN_TYPE = "struct<n_words: long, n_base: long, first_word: long, last_word: l
 
 def notice_word_frequency(docs: DataFrame, *, text_col: str = "text") -> dict[int, int]:
     """In how many documents each word of the notices occurs."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Vocabulary(np.concatenate([_hashes(text) for _, text, _ in NOTICES]))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tripyard.llm.components import connected_components
 from tripyard.llm.tables import read_table, stored
 from tripyard.llm.words import SPACED, hash_words, in_slices, mix
-from tripyard.llm.workers import ship_library
+from tripyard.llm.workers import prepare_workers
 
 BANDS, ROWS = 48, 6
 _RANGE_BITS = 20
@@ -146,7 +146,7 @@ def near_duplicates(
     their group and are kept only if it has none.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sketches = stored(
         docs.select("id", F.xxhash64("text").alias("text_hash"), _sketching(shingle_words)("text").alias("sketch"))

@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 
 from tripyard.llm.tables import read_table
 from tripyard.llm.words import in_slices
-from tripyard.llm.workers import ship_library
+from tripyard.llm.workers import prepare_workers
 
-_WORDS_AT_ONCE = 20_000
+_WORDS_AT_ONCE = 5_000
 
 
 @dataclass(frozen=True)
@@ -133,11 +133,12 @@ def pack_documents(
     sequence) and, with ``keep_ids``, the ``ids``. Every document ends with
     ``end_id``, so null and empty texts are one token long. Ids may repeat or be null.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_file)

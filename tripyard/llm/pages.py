@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tripyard.llm.crf import ChainField, fit_chains
 from tripyard.llm.tables import read_table
-from tripyard.llm.workers import ship_library
+from tripyard.llm.workers import prepare_workers
 
 _HIDDEN = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "select", "textarea", "button"}
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
@@ -184,7 +184,7 @@ def extract_main_text(pages: DataFrame, *, html_col: str = "html", into: str = "
 
     Null and empty pages, and pages without a main text, give an empty string.
     """
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     field = pages.sparkSession.sparkContext.broadcast(fit_main_text(built_pages()))
     return pages.withColumn(into, _extracting(field)(F.col(html_col)))
 

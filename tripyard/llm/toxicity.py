@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tripyard.llm.tables import read_table
 from tripyard.llm.words import SPACED, hash_words, in_slices, mix
-from tripyard.llm.workers import ship_library
+from tripyard.llm.workers import prepare_workers
 
 #: Words of each symbol, in English, German, French and Spanish.
 INSULTS = """idiot moron stupid loser scum trash pathetic disgusting worthless clown dumb imbecile
@@ -231,7 +231,7 @@ def _scoring(model: Broadcast):
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text", into: str = "score") -> DataFrame:
     """Add the chance that each text is toxic. Null and empty texts get the lowest chance."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.withColumn(into, _scoring(docs.sparkSession.sparkContext.broadcast(model))(F.col(text_col)))
 
 

@@ -11,6 +11,7 @@ about 2**-64, which the operators treat as never.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _CHUNK_BYTES = 1 << 16
+#: Of the GNU C library; other systems have nothing like it.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -46,11 +49,17 @@ ALPHANUMERIC = _byte_values(lambda b: b >= 128 or chr(b).isalnum())
 
 
 def in_slices(texts: pa.Array, size: int = 4 << 20) -> Iterator[pa.Array]:
-    """The batch in slices of about ``size`` bytes, which bounds what is made of each at a time."""
+    """The batch in slices of about ``size`` bytes, which bounds what is made of each at a time.
+
+    Workers outlive their tasks, so freed memory goes back to the system at the end.
+    """
     sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
     cuts = np.flatnonzero(np.diff(sizes // size)) + 1
     for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(texts)]):
         yield texts.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
 
 
 def hash_words(texts: pa.Array, byte_values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
