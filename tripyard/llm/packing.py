@@ -28,7 +28,9 @@ from tripyard.llm.tables import read_table
 from tripyard.llm.words import in_slices
 from tripyard.llm.workers import prepare_workers
 
-_WORDS_AT_ONCE = 5_000
+_WORDS_AT_ONCE = 2_000
+#: Stands between words that are encoded together. Byte-level tokenizers have one id for it.
+_MARK = "\x01"
 
 
 @dataclass(frozen=True)
@@ -50,29 +52,70 @@ class Example:
     loss: int
 
 
-def token_ids(tokenizer, texts: pa.Array, end_id: int) -> pa.Array:
-    """Each text's token ids and the end id, for tokenizers that no token crosses white space in.
+def encode_words(tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """How many ids each word has, and all ids in order.
 
-    Each distinct word is encoded once.
+    One call for many words costs about half as much as a call for each.
     """
-    words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-    bounds = np.asarray(words.offsets) - words.offsets[0].as_py()
-    coded = words.flatten().dictionary_encode()
-    distinct = coded.dictionary
-    lengths, found = [], []
-    for start in range(0, len(distinct), _WORDS_AT_ONCE):
-        for encoded in tokenizer.encode_batch(distinct[start : start + _WORDS_AT_ONCE].to_pylist(), add_special_tokens=False):
-            lengths.append(len(encoded.ids))
-            found += encoded.ids
-    # The end id is one more word, placed after each text's last.
-    sizes = np.array([*lengths, 1], np.int64)
-    ids = np.array([*found, end_id], np.int32)
-    order = np.insert(np.asarray(coded.indices, dtype=np.int64), bounds[1:], len(distinct))
-    bounds = bounds + np.arange(len(bounds))
-    each = sizes[order]
-    ends = np.concatenate(([0], np.cumsum(each)))
-    places = np.repeat((np.cumsum(sizes) - sizes)[order] - ends[:-1], each) + np.arange(ends[-1])
-    return pa.ListArray.from_arrays(pa.array(ends[bounds].astype(np.int32)), pa.array(ids[places]))
+    (mark,) = tokenizer.encode(_MARK, add_special_tokens=False).ids
+    lengths, ids = [np.empty(0, np.int64)], [np.empty(0, np.int32)]
+    for start in range(0, len(words), _WORDS_AT_ONCE):
+        some = words.slice(start, _WORDS_AT_ONCE).to_pylist()
+        (encoded,) = tokenizer.encode_batch_fast([f" {_MARK} ".join([*some, ""])], add_special_tokens=False)
+        found = np.array(encoded.ids, np.int32)
+        ends = np.flatnonzero(found == mark)
+        if len(ends) == len(some):
+            lengths.append(np.diff(ends, prepend=-1) - 1)
+            ids.append(found[found != mark])
+        else:  # A word has the mark in it.
+            each = [encoded.ids for encoded in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            lengths.append(np.array([len(own) for own in each]))
+            ids.append(np.array([one for own in each for one in own], np.int32))
+    return np.concatenate(lengths), np.concatenate(ids)
+
+
+class TextEncoder:
+    """Turns texts into token ids, for tokenizers that no token crosses white space in.
+
+    Each distinct word is encoded once. When more than ``most_words`` are remembered,
+    it starts afresh, which costs time but changes no result.
+    """
+
+    def __init__(self, tokenizer, end_id: int, most_words: int = 1_000_000):
+        self._tokenizer, self._end_id, self._most_words = tokenizer, end_id, most_words
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words, self._lengths, self._ids = pa.array([], pa.string()), np.empty(0, np.int64), np.empty(0, np.int32)
+
+    def _numbers(self, words: pa.Array) -> np.ndarray:
+        """The places of distinct words among those remembered, new ones included."""
+        numbers = pc.index_in(words, value_set=self._words).fill_null(-1).to_numpy().astype(np.int64)
+        if len(self._words) + np.count_nonzero(numbers < 0) > self._most_words:
+            self._forget()
+            numbers[:] = -1
+        new = numbers < 0
+        numbers[new] = len(self._words) + np.arange(np.count_nonzero(new))
+        added = words.filter(pa.array(new))
+        lengths, ids = encode_words(self._tokenizer, added)
+        self._words = pa.concat_arrays([self._words, added])
+        self._lengths, self._ids = np.append(self._lengths, lengths), np.append(self._ids, ids)
+        return numbers
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Each text's token ids and the end id; null texts count as empty."""
+        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        bounds = np.asarray(words.offsets) - words.offsets[0].as_py()
+        coded = words.flatten().dictionary_encode()
+        numbers = self._numbers(coded.dictionary)[np.asarray(coded.indices)]
+        # The end id is one more word, placed after each text's last.
+        sizes, ids = np.append(self._lengths, 1), np.append(self._ids, np.int32(self._end_id))
+        order = np.insert(numbers, bounds[1:], len(self._lengths))
+        bounds = bounds + np.arange(len(bounds))
+        each = sizes[order]
+        ends = np.concatenate(([0], np.cumsum(each)))
+        places = np.repeat((np.cumsum(sizes) - sizes)[order] - ends[:-1], each) + np.arange(ends[-1])
+        return pa.ListArray.from_arrays(pa.array(ends[bounds].astype(np.int32)), pa.array(ids[places]))
 
 
 def pack(examples: Iterator[Example], limits: Limits, *, cut: bool, pool_size: int = 256) -> Iterator[list[Example]]:
@@ -143,6 +186,7 @@ def pack_documents(
 
         tokenizer = Tokenizer.from_file(tokenizer_file)
         tokenizer.encode_special_tokens = True
+        encoder = TextEncoder(tokenizer, end_id)
         held: dict[int, tuple] = {}
 
         def examples() -> Iterator[Example]:
@@ -150,7 +194,7 @@ def pack_documents(
             for batch in batches:
                 names = iter(batch["id"])
                 for part in in_slices(batch["text"]):
-                    for ids in token_ids(tokenizer, part, end_id):
+                    for ids in encoder.encode(part):
                         values = np.array(ids.values)
                         held[key] = next(names).as_py(), values, len(values)
                         yield Example(key, 0, len(values), len(values))
