@@ -85,19 +85,19 @@ def _reading(logs: Broadcast):
 def identify_languages(
     pages: DataFrame, docs: DataFrame, *, url_col: str = "url", html_col: str = "html", smoothing: float = 5.0
 ) -> DataFrame:
-    """Add ``declared`` (the markup's language), ``language`` and ``confidence`` to pages.
+    """Pages with ``declared`` (the markup's language), ``language`` and ``confidence`` in place of their HTML.
 
-    ``docs`` has the labelled ``text`` and ``lang``. Pages without text, address or
-    declaration are judged by the evidence that is left. Every row stays; without any
-    labelled document the language is null.
+    These three replace columns of the same names. ``docs`` has the labelled ``text`` and
+    ``lang``. Pages without text, address or declaration are judged by the evidence that
+    is left. Every row stays; without any labelled document the language is null.
     """
+    kept = pages.drop(html_col, "declared", "language", "confidence").columns
     languages, logs = fit_languages(docs)
     if not languages:
         nothing = F.lit(None).cast("string")
-        return pages.withColumns({"declared": nothing, "language": nothing, "confidence": F.lit(0.0)})
+        return pages.select(*kept, nothing.alias("declared"), nothing.alias("language"), F.lit(0.0).alias("confidence"))
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     read = _reading(pages.sparkSession.sparkContext.broadcast(logs))
-    kept = pages.drop(html_col).columns
     seen = stored(
         pages.select(F.struct(*kept).alias("page"), host.alias("host"), read(F.col(html_col)).alias("read"))
         .select("page", "host", F.coalesce("read.declared", F.lit("")).alias("declared"), "read.chances")

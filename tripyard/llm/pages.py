@@ -142,7 +142,7 @@ def built_pages(count: int = 400, seed: int = 11) -> list[tuple[str, set[str]]]:
             main.add(line := text())
             return f"<{tag}>{line}" + f"</{tag}>" * (pick.random() < 0.9)
 
-        body = [own("h1")] * (pick.random() < 0.7)
+        body = [own("h1")] if pick.random() < 0.7 else []
         for _ in range(pick.randint(1, 8)):
             body.append(own(pick.choice(["p", "p", "p", "p", "h2", "li", "blockquote", "td", "figcaption"])))
             if pick.random() < 0.12:
