@@ -4,6 +4,8 @@
     python -m tripyard silver-to-gold --silver-path S --gold-root G
     python -m tripyard refresh --input-path RAW --root ROOT
     python -m tripyard check --silver-path S --gold-root G
+    python -m tripyard reload-month --input-path RAW --silver-path S --gold-root G --month 2023-02
+    python -m tripyard export --gold-root G --warehouse NAME
 
 ``refresh`` and ``check`` exit non-zero when a data-quality check
 fails; ``check`` reads the stored tables and rebuilds nothing.
@@ -12,12 +14,13 @@ fails; ``check`` reads the stored tables and rebuilds nothing.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
-from tripyard.operators import quality
-from tripyard.plans import jobs
+from tripyard.operators import gold, quality
+from tripyard.plans import jobs, stored
 from tripyard.session import build_session
-from tripyard.sources import storage
+from tripyard.sources import storage, warehouse
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -42,6 +45,16 @@ def main(argv: list[str] | None = None) -> int:
     chk.add_argument("--silver-path", required=True)
     chk.add_argument("--gold-root", required=True)
 
+    late = sub.add_parser("reload-month", help="replace one pickup month of stored Silver and Gold")
+    late.add_argument("--input-path", required=True)
+    late.add_argument("--silver-path", required=True)
+    late.add_argument("--gold-root", required=True)
+    late.add_argument("--month", required=True, type=lambda text: dt.datetime.strptime(text, "%Y-%m"))
+
+    exp = sub.add_parser("export", help="deliver stored Gold to a warehouse")
+    exp.add_argument("--gold-root", required=True)
+    exp.add_argument("--warehouse", required=True, help="name of the warehouse, whose settings are in the environment")
+
     for builds_tables in (s2g, ref):
         builds_tables.add_argument("--database", default="tripyard", help="catalog database that holds the Gold tables")
 
@@ -52,13 +65,19 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "bronze-to-silver":
         jobs.build_silver(spark, args.input_path, args.bronze_output, args.silver_output, rebalance=args.rebalance)
     elif args.command == "silver-to-gold":
-        jobs.build_gold(spark, storage.read_silver(spark, args.silver_path), args.gold_root, args.database)
+        jobs.build_gold(spark, storage.read_silver(spark, args.silver_path, gold.SILVER_INPUTS), args.gold_root, args.database)
     elif args.command == "check":
         report = jobs.check_gold(spark, args.silver_path, args.gold_root)
         rows = report.collect()
         for row in rows:
             print(row)
         return int(not all(row.passed for row in rows))
+    elif args.command == "reload-month":
+        month = args.month.year, args.month.month
+        stored.reload_silver_month(spark, args.input_path, args.silver_path, *month)
+        stored.refresh_gold_month(spark, args.silver_path, args.gold_root, *month)
+    elif args.command == "export":
+        stored.export_gold(spark, args.gold_root, warehouse.WarehouseTarget.from_environment(args.warehouse))
     else:
         try:
             report = jobs.refresh(spark, args.input_path, args.root, database=args.database)

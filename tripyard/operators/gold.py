@@ -112,6 +112,19 @@ STAGING_SCHEMA = StructType(
 )
 
 
+FACT_SCHEMA = StructType(
+    [
+        StructField(name, STAGING_SCHEMA[name].dataType if name in STAGING_SCHEMA.names else StringType())
+        for name in FACT_COLUMNS
+    ]
+)
+
+# What Gold reads from stored Silver. With it, an empty Silver reads as zero rows.
+SILVER_INPUTS = ", ".join(
+    f"{source} {'timestamp' if kind == 'timestamp_ntz' else kind}" for _name, source, kind in STAGING_COLUMNS
+)
+
+
 def project_staging(silver: DataFrame) -> DataFrame:
     """Narrow Silver to the key plus seventeen typed columns.
 

@@ -101,6 +101,13 @@ def build_gold(
     }
 
 
+def read_gold(spark: SparkSession, gold_root: str, name: str) -> DataFrame:
+    """A Gold table as stored. An empty one has no rows; a missing one is an error."""
+    schemas = {"fct_trips": gold.FACT_SCHEMA, "mart_monthly_revenue": gold.MART_SCHEMA}
+    reader = spark.read.schema(schemas[name]) if name in schemas else spark.read
+    return reader.parquet(join_path(gold_root, name))
+
+
 def check_gold(spark: SparkSession, silver_path: str, gold_root: str) -> DataFrame:
     """Run the declared checks on the Gold tables as they are stored; nothing is rebuilt.
 
@@ -108,8 +115,9 @@ def check_gold(spark: SparkSession, silver_path: str, gold_root: str) -> DataFra
     is an error.
     """
     pin_utc(spark)
-    tables = {name: spark.read.parquet(join_path(gold_root, name)) for name in GOLD_TABLES}
-    return quality.quality_report(tables | {STAGING_VIEW: gold.stage_trips(storage.read_silver(spark, silver_path))})
+    tables = {name: read_gold(spark, gold_root, name) for name in GOLD_TABLES}
+    stored = storage.read_silver(spark, silver_path, gold.SILVER_INPUTS)
+    return quality.quality_report(tables | {STAGING_VIEW: gold.stage_trips(stored)})
 
 
 def layer_paths(root: str) -> dict[str, str]:

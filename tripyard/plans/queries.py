@@ -17,13 +17,14 @@ from tripyard.operators import (
     estimates,
     gold,
     keys,
+    pooling,
     profiling,
     quality,
     reports,
     silver,
     timeline,
 )
-from tripyard.plans import jobs, layers
+from tripyard.plans import jobs, layers, stored
 from tripyard.session import pin_utc
 from tripyard.sources import storage, warehouse
 from tripyard.sources.workspace import join_path, new_run_folder, new_run_name
@@ -139,8 +140,8 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_folder(spark, "gold")
     paths = jobs.layer_paths(root)
     result = jobs.build_silver(spark, layers.table_path(data_dir, layers.YELLOW), paths["bronze"], paths["silver"])
-    stored = storage.read_silver(spark, paths["silver"], result.silver.schema)
-    return jobs.build_gold(spark, stored, paths["gold"])["mart_monthly_revenue"]
+    trips = storage.read_silver(spark, paths["silver"], result.silver.schema)
+    return jobs.build_gold(spark, trips, paths["gold"])["mart_monthly_revenue"]
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,21 +159,12 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold delivered to the configured SQL warehouse; the fact table read back."""
-    pin_utc(spark)
-    staging = layers.staging_trips(spark, data_dir)
-    vendors = gold.dim_vendors(spark)
-    payments = gold.dim_payment_types(spark)
-    fact = gold.fct_trips(staging, vendors, payments)
+    """Stored Gold delivered to the configured SQL warehouse; the fact table read back."""
     target = warehouse.WarehouseTarget.from_conf(spark)
-    tables = {
-        "fct_trips": fact,
-        "dim_vendors": vendors,
-        "dim_payment_types": payments,
-        "mart_monthly_revenue": gold.monthly_revenue(fact),
-    }
-    for name, df in tables.items():
-        warehouse.export_table(df, target, name)
+    paths = jobs.layer_paths(new_run_folder(spark, "export"))
+    result = jobs.build_silver(spark, layers.table_path(data_dir, layers.YELLOW), paths["bronze"], paths["silver"])
+    jobs.build_gold(spark, result.silver, paths["gold"])
+    stored.export_gold(spark, paths["gold"], target)
     return warehouse.read_table(spark, target, "fct_trips", gold.FACT_COLUMNS)
 
 
@@ -342,6 +334,11 @@ def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.peak_concurrent_trips(layers.fact_trips(spark, data_dir))
 
 
+def pooled_ride_potential(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup zone, the rides saved if pairs on one route within five minutes shared a cab."""
+    return pooling.pooled_ride_potential(layers.fact_trips(spark, data_dir))
+
+
 def fare_median_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median fare per pickup zone and month."""
     return distribution.fare_median_by_zone(layers.fact_trips(spark, data_dir))

@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripyard.sources.workspace import join_path
+
 INGESTED_AT = "ingested_at"
 SOURCE_PATH = "source_path"
 PARTITION_COLUMNS = ("year", "month")
@@ -85,7 +87,19 @@ def append_silver(df: DataFrame, path: str) -> None:
     df.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(path)
 
 
-def read_silver(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def replace_partition(df: DataFrame, path: str, partition: dict[str, int]) -> None:
+    """Replace one partition's folder under ``path`` with ``df``, whose rows all belong to it.
+
+    New files are complete before the old ones go; other partitions are left untouched.
+    """
+    if df.isEmpty():  # Dynamic overwrite replaces only partitions that get rows.
+        folder = join_path(path, *[f"{name}={value}" for name, value in partition.items()])
+        df.drop(*partition).write.mode("overwrite").parquet(folder)
+    else:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition).parquet(path)
+
+
+def read_silver(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read stored Silver, exposing ``year`` and ``month`` as columns.
 
     An empty partitioned write leaves no files to infer from, so the writer's

@@ -1,22 +1,27 @@
 """Delivering Gold tables to an external SQL warehouse over JDBC.
 
-Connection settings come from the session configuration, never from code:
+Connection settings never come from code. A warehouse chosen by name has them in the
+environment (for ``reports``: TRIPYARD_WAREHOUSE_REPORTS_URL and _DRIVER, optionally
+_USER and _PASSWORD). Otherwise they come from the session configuration:
 
     spark.tripyard.warehouse.url       JDBC URL of the warehouse
     spark.tripyard.warehouse.user      optional
     spark.tripyard.warehouse.password  optional
     spark.tripyard.warehouse.driver    optional JDBC driver class
 
-When no URL is configured the export goes to an embedded, in-memory Derby
+When no URL is configured, a local session's export goes to an embedded, in-memory Derby
 database inside the application's own JVM (bundled with Spark): it opens no
-port and only this process sees it, which is what local runs and tests need.
+port and only this process sees it, which is what local runs and tests need. On a
+cluster a missing URL is an error.
 
-Each export replaces the table (drop and re-create), so exporting twice leaves
-one copy. Rows are written by every task in parallel, in batches.
+Every task writes its rows in parallel, in batches, to a table of incoming rows. Once
+they are complete, one transaction puts them in place of the old ones, so a failed
+export leaves the old rows and a repeated one leaves one copy.
 """
 
 from __future__ import annotations
 
+import os
 import uuid
 from dataclasses import dataclass, field
 
@@ -39,6 +44,8 @@ class WarehouseTarget:
             value = spark.conf.get(_PREFIX + key, None)
             if value:
                 props[key] = value
+        if not url and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {_PREFIX}url to the warehouse's JDBC URL")
         if not url:
             # embedded in-process database, named per application run
             name = f"tripyard_{uuid.uuid4().hex[:8]}"
@@ -49,6 +56,17 @@ class WarehouseTarget:
         return WarehouseTarget(url, props)
 
 
+    @staticmethod
+    def from_environment(name: str) -> "WarehouseTarget":
+        """The warehouse called ``name``; a missing setting is an error that names it."""
+        prefix = f"TRIPYARD_WAREHOUSE_{name.upper()}_"
+        missing = [prefix + key for key in ("URL", "DRIVER") if not os.environ.get(prefix + key)]
+        if missing:
+            raise ValueError(f"warehouse {name} needs {' and '.join(missing)} in the environment")
+        optional = {key: os.environ.get(prefix + key.upper()) for key in ("driver", "user", "password")}
+        return WarehouseTarget(os.environ[prefix + "URL"], {key: value for key, value in optional.items() if value})
+
+
 def export_table(df: DataFrame, target: WarehouseTarget, table: str, batch_size: int = 10_000) -> None:
     """Replace ``table`` in the warehouse with the rows of ``df``."""
     (
@@ -58,6 +76,36 @@ def export_table(df: DataFrame, target: WarehouseTarget, table: str, batch_size:
     )
 
 
+def replace_table(df: DataFrame, target: WarehouseTarget, table: str) -> None:
+    """Put the rows of ``df`` in place of all rows of ``table``, or leave it as it was.
+
+    A task that is retried after a lost executor can deliver rows twice; the counts then
+    differ and the export fails before ``table`` changes.
+    """
+    spark = df.sparkSession
+    incoming = f"{table}_incoming"
+    export_table(df, target, incoming)
+    sent, arrived = df.count(), read_table(spark, target, incoming).count()
+    if sent != arrived:
+        raise RuntimeError(f"{arrived} of {sent} rows arrived in {incoming}; {table} is unchanged")
+    df.limit(0).write.mode("append").jdbc(target.url, table, properties=dict(target.properties))  # Creates it if missing.
+    properties = spark._jvm.java.util.Properties()
+    for key, value in target.properties.items():
+        properties.setProperty(key, value)
+    connection = spark._jvm.java.sql.DriverManager.getConnection(target.url, properties)
+    try:
+        connection.setAutoCommit(False)
+        statement = connection.createStatement()
+        statement.executeUpdate(f"DELETE FROM {table}")
+        statement.executeUpdate(f"INSERT INTO {table} SELECT * FROM {incoming}")
+        connection.commit()
+        statement.executeUpdate(f"DROP TABLE {incoming}")
+        connection.commit()
+    finally:
+        connection.rollback()
+        connection.close()
+
+
 def read_table(spark: SparkSession, target: WarehouseTarget, table: str, columns=None) -> DataFrame:
     """Read a warehouse table back; timestamps come back zoneless."""
     df = (
