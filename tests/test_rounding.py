@@ -50,12 +50,13 @@ def test_exact_sums_and_means(spark):
     rng = random.Random(4)
     rows_ = [(g, round(rng.uniform(-100, 100), 2)) for g in range(5) for _ in range(300)]
     rows_ += [(5, 0.1), (5, 0.2), (5, None), (6, None), (7, float("nan")), (7, 1.0), (8, 0.125), (8, 0.01)]
+    rows_ += [(9, round(rng.uniform(0, 100), 2)) for _ in range(3000)] + [(9, 0.125), (9, 1e-9)]
     df = spark.createDataFrame(rows_, "g int, x double")
     out = {
         r.g: r
         for r in summarize(df, ["g"], [rows("n"), total("s", F.col("x"), None), mean("m", F.col("x"), None)]).collect()
     }
-    for g in range(9):
+    for g in range(10):
         xs = [x for k, x in rows_ if k == g and x is not None]
         if g == 7:
             assert math.isnan(out[g].s) and math.isnan(out[g].m)

@@ -1,8 +1,6 @@
 """Column expressions shared by every layer."""
 
 from tripyard.functions.rounding import (
-    exact_mean,
-    exact_sum,
     ratio,
     round_half_away,
     round_half_up,
@@ -22,8 +20,6 @@ __all__ = [
     "calendar_year",
     "duration_minutes",
     "duration_seconds",
-    "exact_mean",
-    "exact_sum",
     "normalized_zero",
     "percentage_of",
     "ratio",

@@ -7,11 +7,11 @@ Two rounding rules are in use, one per layer:
 * Gold rounds aggregates half away from zero on the double's exact binary
   value (``1.005`` is stored as ``1.00499999...`` and gives ``1.0``).
 
-Gold sums and means are exact over the inputs' decimal values: amounts carry
-at most two decimals, so each value is summed as whole cents in a ``bigint``
-(fast, code-generated, no precision loss, headroom of 9e16 dollars per group).
-A group holding a value off the cent grid, NaN or infinity falls back to the
-plain double sum, which keeps NaN visible in the result.
+Gold sums and means are exact over the inputs' decimal values: amounts of at most
+two decimals are summed as whole cents in a ``bigint`` (fast, code-generated, no
+precision loss, headroom of 9e16 dollars per group) and those of up to ten decimals
+as decimals. Only what neither holds, such as NaN and infinity, is summed as doubles
+and added to the rest, so NaN stays visible in the result.
 
 All expressions are built-in Column arithmetic, so they stay inside whole-stage
 code generation and work as partial (map-side) plus final aggregates.
@@ -95,38 +95,26 @@ def _cents(col: Column) -> Column:
 def exact_parts(name: str, col: Column) -> list[Column]:
     """Plain aggregates from which an exact sum or mean of ``col`` is rebuilt.
 
-    Four buffers per measure -- non-NULL count, count and sum of whole cents,
-    and the plain double sum -- all long or double, so many measures fit in one
-    code-generated aggregate and every part combines map-side.
+    Four buffers per measure: the non-NULL count and the sums of whole cents, of other
+    decimals and of the remaining doubles. Every part combines map-side.
     """
     cents = _cents(col)
-    return [
-        F.count(col).alias(f"__{name}_n"),
-        F.count(cents).alias(f"__{name}_nc"),
-        F.sum(cents).alias(f"__{name}_sc"),
-        F.sum(col.cast("double")).alias(f"__{name}_sd"),
-    ]
+    decimal = col.try_cast("decimal(26,10)")
+    decimal = F.when(cents.isNull() & (decimal.cast("double") == col), decimal)
+    rest = F.when(cents.isNull() & decimal.isNull(), col.cast("double"))
+    return [part.alias(alias) for part, alias in zip((F.count(col), F.sum(cents), F.sum(decimal), F.sum(rest)), part_names(name))]
 
 
 def part_names(name: str) -> list[str]:
-    return [f"__{name}_{s}" for s in ("n", "nc", "sc", "sd")]
-
-
-def _exact_or_plain(n: Column, nc: Column, sc: Column, sd: Column) -> Column:
-    """Exact cent total when every input is on the cent grid, else the double sum.
-
-    The cent total is converted through a decimal so that even totals beyond
-    2**53 cents become the double nearest to the exact value.
-    """
-    exact = (sc.cast("decimal(38,0)") / F.lit(100)).cast("double")
-    return F.when(n == 0, F.lit(None).cast("double")).when(nc == n, exact).otherwise(sd)
+    return [f"__{name}_{part}" for part in ("n", "cents", "decimals", "rest")]
 
 
 def exact_total_sql(name: str) -> str:
     """SQL text rebuilding the exact sum from ``exact_parts(name, ...)``."""
-    n, nc, sc, sd = (quote(c) for c in part_names(name))
-    exact = f"CAST(CAST({sc} AS DECIMAL(38,0)) / 100 AS DOUBLE)"
-    return f"(CASE WHEN {n} = 0 THEN CAST(NULL AS DOUBLE) WHEN {nc} = {n} THEN {exact} ELSE {sd} END)"
+    n, cents, decimals, rest = (quote(c) for c in part_names(name))
+    dollars = f"coalesce(CAST({cents} AS DECIMAL(20,0)), 0) * CAST(0.01 AS DECIMAL(3,2))"
+    exact = f"CAST({dollars} + coalesce({decimals}, 0) AS DOUBLE)"
+    return f"(CASE WHEN {n} > 0 THEN {exact} + coalesce({rest}, CAST(0 AS DOUBLE)) END)"
 
 
 def exact_mean_sql(name: str) -> str:
@@ -143,24 +131,6 @@ def exact_mean_from_parts(name: str) -> Column:
     return F.expr(exact_mean_sql(name))
 
 
-def exact_sum(col: Column) -> Column:
-    """Aggregate: sum skipping NULLs, exact over decimal values (NULL if no input).
-
-    Values carry at most two decimals (whole cents); a group holding any other
-    value (more decimals, NaN, infinity) falls back to the double sum, which
-    keeps NaN visible. Reports with many measures use ``summarize`` so the
-    rebuilding runs after the aggregate.
-    """
-    cents = _cents(col)
-    return _exact_or_plain(F.count(col), F.count(cents), F.sum(cents), F.sum(col.cast("double")))
-
-
-def exact_mean(col: Column) -> Column:
-    """Aggregate: mean skipping NULLs, exact sum divided by the non-NULL count."""
-    n = F.count(col)
-    return F.when(n == 0, F.lit(None).cast("double")).otherwise(exact_sum(col) / n)
-
-
 def ratio(numerator: str, denominator: str, places: int = 4) -> Column:
     """Quotient of two columns (SQL text) rounded by the Gold rule; NULL over 0."""
     num = f"CAST({numerator} AS DOUBLE)"
