@@ -8,6 +8,7 @@ import zlib
 
 import pytest
 
+from corpus_pipeline import drop_near_duplicates
 from tripyard.llm.decontaminate import decontaminate, match_benchmark
 from tripyard.llm.licenses import find_licenses
 from tripyard.llm.neardup import near_duplicates
@@ -52,7 +53,8 @@ def test_decontamination_drops_or_cuts(spark):
     assert kept.count() == 2 + len(ODD) and kept.columns == ["doc_id", "text", "spans"]
 
 
-def test_near_duplicates_equal_an_exact_join(spark):
+@pytest.mark.parametrize("size", [2, 5])
+def test_near_duplicates_equal_an_exact_join(spark, size):
     docs = list(ODD)
     for family in range(12):
         base = sentence(family, 60 + family)
@@ -64,7 +66,7 @@ def test_near_duplicates_equal_an_exact_join(spark):
     sets = []
     for _, text in docs:
         words = (text or "").split()
-        sets.append(set(zip(words, words[1:])) if len(words) > 1 else {tuple(words)} if words else set())
+        sets.append({tuple(words[at : at + size]) for at in range(max(1, len(words) - size + 1))} if words else set())
     group = list(range(len(docs)))
     for a in range(len(docs)):
         for b in range(a):
@@ -72,11 +74,18 @@ def test_near_duplicates_equal_an_exact_join(spark):
                 group = [group[b] if g == group[a] else g for g in group]
     least = {g: min(doc[0] for doc, own in zip(docs, group) if own == g) for g in set(group) if docs[g][0] is not None}
     expected = sorted((doc[0] or 0, len(shingles), least.get(g) or 0) for doc, shingles, g in zip(docs, sets, group))
-    rows = near_duplicates(table(spark, docs)).collect()
+    rows = near_duplicates(table(spark, docs), shingle_words=size).collect()
     assert sorted((row.doc_id or 0, row.n_shingles, row.component_id or 0) for row in rows) == expected
     assert near_duplicates(table(spark, [])).count() == 0
 
 
+def test_scattered_changes_make_no_near_duplicate(spark):
+    base = [f"word{place}" for place in range(1000)]
+    changed = [f"new{place}" if place % 25 == 12 else word for place, word in enumerate(base)]
+    docs = table(spark, [(1, " ".join(base)), (2, " ".join(changed)), (3, " ".join(base[:990]))])
+    assert {row.doc_id for row in drop_near_duplicates(spark, docs, "").collect()} == {1, 2}
+
+
 def test_personal_data_is_found_and_redacted(spark):
     # All addresses and numbers here are made up for the test.
     text = "é mail a.b@c-d.example.org_x@y.zz, host 10.0.0.255 or 1.2.3.256, card 4111 1111 1111 1111, call +1 (743) 555-3824."

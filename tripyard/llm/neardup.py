@@ -134,7 +134,7 @@ def _links_in_blocks(percent: int):
 
 
 def near_duplicates(
-    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 2, percent: int = 80
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80
 ) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``percent`` / 100.
 
@@ -214,4 +214,4 @@ def near_duplicates(
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, by word pairs."""
-    return near_duplicates(read_table(spark, data_dir, "documents"))
+    return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=2)
