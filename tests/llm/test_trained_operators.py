@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tripyard.llm.language_id import identify_languages
 from tripyard.llm.language_model import score_texts
 from tripyard.llm.pages import built_pages, extract_main_text, fit_main_text, main_text
+from tripyard.llm.suffixtree import fit_tree
 from tripyard.llm.toxicity import fit_toxicity, score_toxicity
 
 ODD = [(None, None), (1, None), (2, ""), (3, " \n\t "), (4, "one"), (4, "one"), (5, "word " * 30_000)]
@@ -96,3 +97,13 @@ def test_language_model_counts_equal_a_plain_count(spark):
     assert [row[4] for row in found] == pytest.approx([row[4] for row in expected])
     assert {row.train_tokens for row in rows} == {tokens} and all(row.score < 0 for row in rows)
     assert score_texts(frame.limit(0), F.lit(False)).count() == 0
+
+
+def test_spelling_keeps_rare_contexts_that_diverge(spark):
+    # Among ten million letters, "#" occurs 12 times, always before "%"; "e" is as common after "a" as anywhere.
+    pack = lambda letters: int.from_bytes(letters.encode(), "big")
+    counts = {"a": 5_000_000, "e": 5_000_000, "#": 12, "%": 12, "#%": 12, "aa": 50, "ae": 50}
+    found = spark.createDataFrame([(pack(letters), n) for letters, n in counts.items()], "packed long, n long")
+    logs = {row.packed: row.log for row in fit_tree(found).collect()}
+    assert 10 ** logs[pack("#%")] == pytest.approx(0.75, abs=0.01)
+    assert pack("ae") not in logs and pack("e") in logs

@@ -6,7 +6,8 @@ every distinct word of the training documents. So a new word costs as much as it
 letters surprise. Beside this score stands that of plain word counts.
 
 Documents travel in blocks of a bounded size. Each block asks for the corpus counts
-of its distinct words only, so no task needs the whole vocabulary.
+of its distinct words only, so no task needs the whole vocabulary. The tree is a table
+too, of which each part of the vocabulary gets what its words look up.
 """
 
 from __future__ import annotations
@@ -16,17 +17,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm.suffixtree import SuffixTree, packed_contexts
+from tripyard.llm.suffixtree import count_contexts, fit_tree, spelling_scores
 from tripyard.llm.tables import read_table, stored
 from tripyard.llm.workers import prepare_workers
 
 _BLOCK_BYTES = 12 << 20
-#: Contexts rarer than this share of all symbols are left out, so each length has fewer than its inverse.
-_LEAST_SHARE = 2e-6
+#: Distinct words that one task spells at a time.
+_PART_WORDS = 100_000
 
 
 def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -61,36 +62,41 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many distinct words, or places of them, each context and symbol occurs."""
-    for batch in batches:
-        if len(batch):
-            _, lengths = packed_contexts(batch["word"])
-            for _, packed in lengths:
-                values, counts = np.unique(packed, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], names=["packed", "n"])
-
-
-def _fit_tree(vocabulary: DataFrame) -> SuffixTree:
-    found = vocabulary.where("count > 0").mapInArrow(_count_contexts, "packed long, n long")
-    found = stored(found.groupBy("packed").agg(F.sum("n").alias("n")), "contexts").withColumn("context", F.shiftright("packed", 8))
-    symbols = found.where("context = 0").agg(F.sum("n")).first()[0] or 0
-    common = found.groupBy("context").agg(F.sum("n").alias("total")).where(F.col("total") >= _LEAST_SHARE * symbols)
-    rows = found.join(common, "context").select("packed", "n").toArrow()
+def _count_spellings(part: pa.Table) -> pa.Table:
+    """What the spelling of one part of the vocabulary looks up, and how often its training words have it."""
+    rows = part.combine_chunks()
+    packed, counts = count_contexts(pa.concat_arrays(rows["word"].chunks), rows["count"].to_numpy() > 0)
+    return pa.table({"part": np.full(len(packed), rows["part"][0].as_py()), "packed": packed, "n": counts})
+
+
+def _spell(part: pa.Table, tree: pa.Table) -> pa.Table:
+    rows = part.combine_chunks()
     if not len(rows):
-        return SuffixTree(np.array([32], np.uint64), np.array([0]))
-    return SuffixTree(rows["packed"].to_numpy().view(np.uint64), rows["n"].to_numpy())
+        return pa.table({"word": pa.array([], pa.string()), "count": pa.array([], pa.int64()), "spelled": pa.array([], pa.float64())})
+    spelled = spelling_scores(pa.concat_arrays(rows["word"].chunks), tree["packed"].to_numpy(), tree["log"].to_numpy())
+    return pa.table({"word": rows["word"], "count": rows["count"], "spelled": spelled})
+
+
+def _with_spelling(vocabulary: DataFrame) -> DataFrame:
+    """The vocabulary with the log10 probability of each word's letters, learned from the training words."""
+    parts = 1 + vocabulary.count() // _PART_WORDS
+    words = vocabulary.withColumn("part", F.pmod(F.xxhash64("word"), F.lit(parts)))
+    asked = stored(words.groupBy("part").applyInArrow(_count_spellings, "part long, packed long, n long"), "spellings")
+    found = stored(asked.groupBy("packed").agg(F.sum("n").alias("n")).where("n > 0"), "contexts")
+    tree = asked.select("part", "packed").join(fit_tree(found), "packed")
+    spelled = words.groupBy("part").cogroup(tree.groupBy("part")).applyInArrow(_spell, "word string, count long, spelled double")
+    return stored(spelled, "spelled-words")
 
 
-def _scoring(tree: Broadcast, texts: int, tokens: int, distinct: int, discount: float):
+def _scoring(texts: int, tokens: int, distinct: int, discount: float):
     """Score one block's documents, given the corpus counts of its words."""
 
     def base(counts: np.ndarray) -> np.ndarray:
         return np.log10((counts + 1) / (tokens + distinct + 1))
 
-    def own(words: pa.Array, counts: np.ndarray) -> np.ndarray:
+    def own(spelled: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Words by their discounted counts and their spelling; none costs more than an unseen word does by plain counts."""
-        spelled = 10.0 ** np.maximum(tree.value.score(words), -300)
+        spelled = 10.0 ** np.maximum(spelled, -300)
         own_tokens, own_words = max(1, tokens - texts), max(1, distinct - 1)
         chances = (np.maximum(counts - discount, 0) + discount * own_words * spelled) / own_tokens
         return np.log10(np.maximum(chances, 1 / (tokens + distinct + 1)))
@@ -100,7 +106,7 @@ def _scoring(tree: Broadcast, texts: int, tokens: int, distinct: int, discount:
         words, owners = _words(pa.concat_arrays(rows["text"].chunks))
         types = np.asarray(words.indices)
         places = pc.index_in(words.dictionary, value_set=known["word"].combine_chunks()).to_numpy(zero_copy_only=False).astype(int)
-        counts = known["count"].to_numpy()[places] if len(places) else np.zeros(0)
+        counts, spelled = (known[name].to_numpy()[places] if len(places) else np.zeros(0) for name in ("count", "spelled"))
         total = lambda values: np.bincount(owners, values[types], len(rows))
         ending = (texts + 0.5) / (tokens + 1)
         return pa.table({
@@ -109,7 +115,7 @@ def _scoring(tree: Broadcast, texts: int, tokens: int, distinct: int, discount:
             "n_known": total((counts > 0).astype(float)).astype(np.int64) + int(texts > 0),
             "train_tokens": np.full(len(rows), tokens),
             "base_score": total(base(counts)) + base(np.array(texts)),
-            "score": total(own(words.dictionary, counts) + np.log10(1 - ending)) + np.log10(ending),
+            "score": total(own(spelled, counts) + np.log10(1 - ending)) + np.log10(ending),
         })
 
     return score
@@ -130,13 +136,13 @@ def score_texts(docs: DataFrame, held_out: F.Column, *, id_col: str = "doc_id",
     blocks = stored(rows.mapInArrow(_into_blocks, f"id {id_type}, held_out boolean, text string, block long"), "text-blocks")
     asked = stored(blocks.mapInArrow(_count_words, "block long, word string, n long"), "block-words")
     vocabulary = stored(asked.groupBy("word").agg(F.sum("n").alias("count")), "vocabulary")
-    tree = spark.sparkContext.broadcast(_fit_tree(vocabulary))
+    vocabulary = _with_spelling(vocabulary)
     texts = blocks.where("not held_out").count()
     words = vocabulary.agg(F.sum("count").alias("tokens"), F.count_if(F.col("count") > 0).alias("distinct"),
                            F.count_if(F.col("count") == 1).alias("once"), F.count_if(F.col("count") == 2).alias("twice")).first()
     discount = (words.once + 1) / (words.once + 2 * words.twice + 2)  # the usual estimate for absolute discounting
     known = asked.select("block", "word").join(vocabulary, "word")
-    score = _scoring(tree, texts, (words.tokens or 0) + texts, words.distinct + int(texts > 0), discount)
+    score = _scoring(texts, (words.tokens or 0) + texts, words.distinct + int(texts > 0), discount)
     scored = blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
         score, f"id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
