@@ -107,3 +107,31 @@ def test_spelling_keeps_rare_contexts_that_diverge(spark):
     logs = {row.packed: row.log for row in fit_tree(found).collect()}
     assert 10 ** logs[pack("#%")] == pytest.approx(0.75, abs=0.01)
     assert pack("ae") not in logs and pack("e") in logs
+
+
+def test_language_model_reads_words_in_order(spark):
+    # Each word of a chain is followed by the next one; the chains are made up for the test.
+    chain = [f"{letter}{letter}" for letter in "abcdefghijklmnopqrstuvwxyz"]
+    follow = lambda start: " ".join(chain[(start + step) % 26] for step in range(40))
+    docs = [(n, follow(n), False) for n in range(100)]
+    shuffled = follow(3).split()
+    random.Random(1).shuffle(shuffled)
+    docs += [(200, follow(3), True), (201, " ".join(shuffled), True), (202, "", True)]
+    rows = score_texts(spark.createDataFrame(docs, "doc_id long, text string, held boolean"), F.col("held")).collect()
+    found = {row.doc_id: row for row in rows}
+    assert found[200].base_score == pytest.approx(found[201].base_score)
+    assert found[200].score > found[201].score + 20
+
+
+def test_language_model_remembers_more_than_one_word(spark):
+    # What follows "of the" depends on the word before it; the sentences are made up for the test.
+    docs = [(n, "left of the red" if n % 2 else "right of the blue", False) for n in range(200)]
+    docs += [(300, "left of the red", True), (301, "left of the blue", True)]
+    rows = score_texts(spark.createDataFrame(docs, "doc_id long, text string, held boolean"), F.col("held")).collect()
+    found = {row.doc_id: row.score for row in rows}
+    assert found[300] > found[301] + 1
+
+
+def test_language_model_without_training_or_words(spark):
+    frame = spark.createDataFrame([(1, ""), (2, None)], "doc_id long, text string")
+    assert all(row.score < 0 for row in score_texts(frame, F.lit(False)).collect() + score_texts(frame, F.lit(True)).collect())

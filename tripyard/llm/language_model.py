@@ -1,6 +1,7 @@
 """Scores of documents under a language model of the corpus.
 
-Frequent words are scored by their counts. What absolute discounting takes from
+Words are scored after the longest run of preceding words that says more about them
+than its endings do. Without such a run, frequent words are scored by their counts. What absolute discounting takes from
 those goes to the spelling of words, a probabilistic suffix tree that learns from
 every distinct word of the training documents. So a new word costs as much as its
 letters surprise. Beside this score stands that of plain word counts.
@@ -23,11 +24,14 @@ from pyspark.sql import functions as F
 
 from tripyard.llm.suffixtree import count_contexts, fit_tree, spelling_scores
 from tripyard.llm.tables import read_table, stored
+from tripyard.llm.wordruns import after_context, recall_runs, word_runs
 from tripyard.llm.workers import prepare_workers
 
 _BLOCK_BYTES = 12 << 20
 #: Distinct words that one task spells at a time.
 _PART_WORDS = 100_000
+#: What a block without words knows; Spark hands over a table without columns.
+_NOTHING_KNOWN = pa.schema({"word": pa.string(), "count": pa.int64(), "spelled": pa.float64(), "run": pa.int64(), "kinds": pa.int64()}).empty_table()
 
 
 def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -73,7 +77,8 @@ def _spell(part: pa.Table, tree: pa.Table) -> pa.Table:
     rows = part.combine_chunks()
     if not len(rows):
         return pa.table({"word": pa.array([], pa.string()), "count": pa.array([], pa.int64()), "spelled": pa.array([], pa.float64())})
-    spelled = spelling_scores(pa.concat_arrays(rows["word"].chunks), tree["packed"].to_numpy(), tree["log"].to_numpy())
+    numbers = (tree["packed"].to_numpy(), tree["log"].to_numpy()) if len(tree) else (np.zeros(0, np.int64), np.zeros(0))
+    spelled = spelling_scores(pa.concat_arrays(rows["word"].chunks), *numbers)
     return pa.table({"word": rows["word"], "count": rows["count"], "spelled": spelled})
 
 
@@ -99,23 +104,30 @@ def _scoring(texts: int, tokens: int, distinct: int, discount: float):
         spelled = 10.0 ** np.maximum(spelled, -300)
         own_tokens, own_words = max(1, tokens - texts), max(1, distinct - 1)
         chances = (np.maximum(counts - discount, 0) + discount * own_words * spelled) / own_tokens
-        return np.log10(np.maximum(chances, 1 / (tokens + distinct + 1)))
+        return np.maximum(chances, 1 / (tokens + distinct + 1))
 
     def score(docs: pa.Table, known: pa.Table) -> pa.Table:
         rows = docs.combine_chunks()
-        words, owners = _words(pa.concat_arrays(rows["text"].chunks))
+        text = pa.concat_arrays(rows["text"].chunks)
+        words, owners = _words(text)
         types = np.asarray(words.indices)
+        known = known if len(known) else _NOTHING_KNOWN
+        recalled, known = known.filter(pc.is_valid(known["run"])), known.filter(pc.is_valid(known["word"]))
         places = pc.index_in(words.dictionary, value_set=known["word"].combine_chunks()).to_numpy(zero_copy_only=False).astype(int)
         counts, spelled = (known[name].to_numpy()[places] if len(places) else np.zeros(0) for name in ("count", "spelled"))
         total = lambda values: np.bincount(owners, values[types], len(rows))
         ending = (texts + 0.5) / (tokens + 1)
+        symbol_owners, is_word, lengths = word_runs(text)
+        chances = np.full(len(is_word), ending)
+        chances[is_word] = (own(spelled, counts) * (1 - ending))[types]
+        chances = after_context(chances, lengths, recalled)
         return pa.table({
             "id": rows["id"], "held_out": rows["held_out"],
             "n_tokens": np.bincount(owners, minlength=len(rows)) + 1,
             "n_known": total((counts > 0).astype(float)).astype(np.int64) + int(texts > 0),
             "train_tokens": np.full(len(rows), tokens),
             "base_score": total(base(counts)) + base(np.array(texts)),
-            "score": total(own(spelled, counts) + np.log10(1 - ending)) + np.log10(ending),
+            "score": np.bincount(symbol_owners, np.log10(chances), len(rows)),
         })
 
     return score
@@ -126,7 +138,7 @@ def score_texts(docs: DataFrame, held_out: F.Column, *, id_col: str = "doc_id",
 
     Returns the id, ``held_out``, ``n_tokens`` (words and one end), ``n_known`` (those
     that occur in training), ``train_tokens``, ``base_score`` (log10 probability by
-    smoothed word counts) and ``score`` (by counts and spelling). Null and empty texts
+    smoothed word counts) and ``score`` (by preceding words, counts and spelling). Null and empty texts
     have only the end. Ids may repeat or be null.
     """
     spark = docs.sparkSession
@@ -141,8 +153,11 @@ def score_texts(docs: DataFrame, held_out: F.Column, *, id_col: str = "doc_id",
     words = vocabulary.agg(F.sum("count").alias("tokens"), F.count_if(F.col("count") > 0).alias("distinct"),
                            F.count_if(F.col("count") == 1).alias("once"), F.count_if(F.col("count") == 2).alias("twice")).first()
     discount = (words.once + 1) / (words.once + 2 * words.twice + 2)  # the usual estimate for absolute discounting
+    tokens = (words.tokens or 0) + texts
     known = asked.select("block", "word").join(vocabulary, "word")
-    score = _scoring(texts, (words.tokens or 0) + texts, words.distinct + int(texts > 0), discount)
+    recalled = recall_runs(blocks.select("block", "held_out", "text"), tokens)
+    known = known.unionByName(recalled, allowMissingColumns=True)
+    score = _scoring(texts, tokens, words.distinct + int(texts > 0), discount)
     scored = blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
         score, f"id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
