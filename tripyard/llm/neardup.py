@@ -140,8 +140,9 @@ def near_duplicates(
 
     Returns a row for each row of ``docs``: the id, ``n_shingles`` (the size of its
     set of distinct shingles), ``component_id`` (the least id it is linked with,
-    directly or through others) and ``kept`` (whether that is its own id). A text
-    of fewer words is one shingle as a whole. Texts without words have no shingle
+    directly or through others), ``kept`` (whether that is its own id), ``text_hash``
+    and ``chosen`` (whether id and text are those that stand for the group). A text of
+    fewer words is one shingle as a whole. Texts without words have no shingle
     and are linked with nothing; rows with a null id take part, but lend no id to
     their group and are kept only if it has none.
     """
@@ -155,7 +156,7 @@ def near_duplicates(
     )
     # Equal sets are one node, which the hash of the set names.
     nodes = sketches.where("n_shingles > 0").groupBy("content").agg(
-        F.min("id").alias("id"), F.min(F.struct("id", "text_hash")).alias("copy"), F.first("bands").alias("bands")
+        F.min("id").alias("id"), F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash")).alias("copy"), F.first("bands").alias("bands")
     )
     banded = nodes.select(F.col("content").alias("node"), "copy", F.explode("bands").alias("bucket"))
     leaders = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("members")).where("members > 1")
@@ -200,18 +201,39 @@ def near_duplicates(
     )
     groups = connected_components(stored(led.unionAll(crossed), "confirmed"))
 
-    named = groups.join(nodes.select(F.col("content").alias("node"), "id"), "node")
-    names = named.groupBy("component").agg(F.min("id").alias("component_id"))
-    named = named.join(names, "component").select(F.col("node").alias("content"), "component_id")
-    alone = nodes.select("content", F.col("id").alias("least_id"))
-    return (
-        sketches.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("content")).alias("content"))
-        .join(alone, "content", "left").join(named, "content", "left")
-        .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "least_id", "id").alias("component_id"))
-        .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
+    named = groups.join(nodes.select(F.col("content").alias("node"), "id", "copy"), "node")
+    names = named.groupBy("component").agg(F.min("id").alias("component_id"), F.min("copy").alias("chosen"))
+    named = named.join(names, "component").select(F.col("node").alias("content"), "component_id", "chosen")
+    alone = nodes.select("content", F.col("id").alias("least_id"), "copy")
+    worded = (
+        sketches.where("n_shingles > 0").join(alone, "content").join(named, "content", "left")
+        .withColumn("chosen", F.coalesce("chosen", "copy"))
+        .select(
+            "id", "n_shingles", F.coalesce("component_id", "least_id", "id").alias("component_id"), "text_hash",
+            (F.col("id").eqNullSafe(F.col("chosen.id")) & (F.col("text_hash") == F.col("chosen.text_hash"))).alias("chosen"),
+        )
+    )
+    wordless = sketches.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"), "text_hash", F.lit(True).alias("chosen"))
+    return worded.unionByName(wordless).select(
+        F.col("id").alias(id_col), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"), "text_hash", "chosen"
     )
 
 
+def without_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each near-duplicate group: that with the least id.
+
+    Rows are told apart by id and text, so different texts may share an id and ids may be
+    null; of rows equal in both, one stays. Texts without words stay. The result has the
+    columns of ``docs``.
+    """
+    groups = near_duplicates(docs, id_col=id_col, text_col=text_col, shingle_words=shingle_words, percent=percent)
+    dropped = groups.where("not chosen").select(F.col(id_col).alias("__id"), F.col("text_hash").alias("__hash")).distinct()
+    marked = docs.withColumn("__text_hash", F.xxhash64(text_col))
+    same = F.col(id_col).eqNullSafe(F.col("__id")) & (F.col("__text_hash") == F.col("__hash"))
+    return marked.join(dropped, same, "left_anti").dropDuplicates([id_col, "__text_hash"]).drop("__text_hash")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, by word pairs."""
-    return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=2)
+    groups = near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=2)
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")

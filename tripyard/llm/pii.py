@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import random
 import string
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,30 +41,60 @@ _HINTS = {
 }
 _KINDS = [*CERTAIN, *POSSIBLE]
 _CONTEXT = 24
+_PIECE = 256
+#: Four numbers of at most 255, with any number of leading zeros.
+_BYTES = r"^(?:0*+(?:(?<=0)|25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9][0-9]?)(?:\.|$)){4}$"
 _SPAN = "array<struct<start: int, rank: int, end: int, kind: string, value: string, before: string>>"
 
 
+def _scan(
+    items: Column, state: Column, output: str, step: Callable[[Column, Column], tuple[Column, Column]],
+    enter: Callable[[Column, Column], Column] = lambda state, piece: state,
+) -> Column:
+    """Fold over an array and keep what each step puts out.
+
+    ``step`` turns a state and an item into the next state and an array of outputs, whose
+    type is ``output``. Outputs gather in pieces: appending to one long array would copy
+    it each time. ``enter`` makes the state ready for the next piece of the array.
+    """
+    nothing = F.array().cast(output)
+
+    def fold(done: Column, item: Column) -> Column:
+        following, outputs = step(done["state"], item)
+        return F.struct(following.alias("state"), F.concat(done["kept"], outputs).alias("kept"))
+
+    def over(every: Column) -> Column:
+        def piece(done: Column, number: Column) -> Column:
+            values = F.slice(every, number * _PIECE + 1, F.lit(_PIECE))
+            return F.aggregate(
+                values, F.struct(enter(done["state"], values).alias("state"), nothing.alias("kept")), fold,
+                lambda last: F.struct(last["state"].alias("state"), F.concat(done["pieces"], F.array(last["kept"])).alias("pieces")),
+            )
+
+        numbers = F.sequence(F.lit(0), F.floor(F.size(every) / _PIECE).cast("int"))
+        start = F.struct(state.alias("state"), F.array().cast(f"array<{output}>").alias("pieces"))
+        return F.aggregate(numbers, start, piece, lambda done: F.flatten(done["pieces"]))
+
+    return F.transform(F.array(items), over)[0]  # So that the items are computed once.
+
+
 def _found(text: Column, kind: str, pattern: str) -> Column:
     """Spans of a pattern's matches, from the left and without overlap, in code points."""
     parts = F.arrays_zip(
         F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value")
     )
+    nothing = F.array().cast(_SPAN)
 
-    def add(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["before"])
+    def add(at: Column, part: Column) -> tuple[Column, Column]:
+        start = at + F.length(part["before"])
         end = start + F.coalesce(F.length(part["value"]), F.lit(0))
         span = F.struct(
             start.alias("start"), F.lit(_KINDS.index(kind)).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"),
             part["value"].alias("value"), F.substring(part["before"], -_CONTEXT, _CONTEXT).alias("before"),
         )
-        return F.struct(
-            end.alias("at"),
-            F.when(part["value"].isNull(), done["spans"]).otherwise(F.concat(done["spans"], F.array(span))).alias("spans"),
-        )
+        return end, F.when(part["value"].isNull(), nothing).otherwise(F.array(span))
 
-    nothing = F.array().cast(_SPAN)
-    spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), nothing.alias("spans")), add, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(nothing)
+    return F.when(text.rlike(pattern), _scan(parts, F.lit(0), _SPAN, add)).otherwise(nothing)
 
 
 def _digits(value: Column) -> Column:
@@ -81,9 +112,8 @@ def _passes_luhn(digits: Column) -> Column:
 def _holds(span: Column) -> Column:
     """The check of a certain kind's own format."""
     digits = _digits(span["value"])
-    parts = F.split(span["value"], r"\.")
     return (
-        F.when(span["kind"] == "ip", F.forall(parts, lambda part: part.cast("decimal(38,0)") <= 255))
+        F.when(span["kind"] == "ip", span["value"].rlike(_BYTES))
         .when(span["kind"] == "card", F.length(digits).between(12, 19) & _passes_luhn(digits))
         .when(span["kind"] == "phone", F.length(digits).between(9, 15))
         .otherwise(True)
@@ -164,17 +194,23 @@ def redact(docs: DataFrame, *, text_col: str = "text", precision: float = 0.98)
     found = find_personal_data(docs, text_col=text_col, into="__spans", precision=precision)
     text = F.col(text_col)
 
-    def add(done: Column, span: Column) -> Column:
-        apart = span["start"] >= done["at"]
-        label = F.concat(F.substring(text, done["at"] + 1, span["start"] - done["at"]), F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.when(apart, F.concat(done["parts"], F.array(label))).otherwise(done["parts"]).alias("parts"),
-        )
+    def state(at: Column, start: Column, stretch: Column) -> Column:
+        return F.struct(at.alias("at"), start.alias("start"), stretch.alias("stretch"))
+
+    def enter(now: Column, spans: Column) -> Column:
+        """Cut out the stretch that some spans lie in: finding a place in a text means counting from its start."""
+        end = F.coalesce(F.array_max(F.transform(spans, lambda span: span["end"])), now["at"])
+        return state(now["at"], now["at"], F.substring(text, now["at"] + 1, end - now["at"]))
+
+    def add(now: Column, span: Column) -> tuple[Column, Column]:
+        before = F.substring(now["stretch"], now["at"] - now["start"] + 1, span["start"] - now["at"])
+        label = F.concat(before, F.lit("["), F.upper(span["kind"]), F.lit("]"))
+        labels = F.when(span["start"] >= now["at"], F.array(label)).otherwise(F.array().cast("array<string>"))
+        return state(F.greatest(now["at"], span["end"]), now["start"], now["stretch"]), labels
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    finish = lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
-    redacted = F.aggregate("__spans", start, add, finish)
+    parts = _scan(F.col("__spans"), state(F.lit(0), F.lit(0), F.lit("")), "array<string>", add, enter)
+    rest = F.substring(text, F.array_max(F.transform("__spans", lambda span: span["end"])) + 1, F.length(text))
+    redacted = F.concat(F.array_join(parts, ""), rest)
     return found.withColumn(text_col, F.when(F.size("__spans") > 0, redacted).otherwise(text)).drop("__spans")
 
 
