@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.llm.decontaminate import decontaminate
-from tripyard.llm.neardup import near_duplicates
+from tripyard.llm.neardup import without_near_duplicates
 from tripyard.llm.packing import pack_documents
 from tripyard.llm.pii import redact
 from tripyard.llm.tables import read_table, stored
@@ -27,15 +27,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the least id.
-
-    Documents without words or without an id are in no one's way and stay; a row that
-    repeats another's id and text goes.
-    """
-    groups = near_duplicates(docs)
-    dropped = groups.where("not kept").select("doc_id").distinct()
-    kept = docs.join(dropped, "doc_id", "left_anti").withColumn("__text", F.xxhash64("text"))
-    return kept.dropDuplicates(["doc_id", "__text"]).drop("__text")
+    """One document of each near-duplicate group; documents without words stay."""
+    return without_near_duplicates(docs)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
