@@ -26,7 +26,8 @@ from tripyard.llm.workers import prepare_workers
 _BUCKETS = 1 << 15
 #: A text counts as at most so many independent trigrams; neighbours repeat each other.
 _INDEPENDENT = 40
-_MARKUP = re.compile(r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>")
+#: Scripts, styles, comments and tags. One that never ends reaches to the end of the page, so each character is read once.
+_MARKUP = re.compile(r"(?is)<(script|style)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|</?[a-z!?][^>]*(?:>|\Z)")
 _DECLARED = re.compile(r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]+)")
 
 

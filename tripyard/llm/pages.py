@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
+from collections.abc import Container, Iterable
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -29,71 +31,96 @@ _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "m
 #: Elements that end when the next one of their kind starts.
 _SIBLINGS = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 _ENDS_PARAGRAPH = set("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol pre section table ul".split())
+_IN_HEAD = {"html", "head", "title", "meta", "link", "base", "style", "script", "noscript", "template"}
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class BlockReader(HTMLParser):
-    """Reads a page into (ancestor features, text, characters in links) blocks."""
+    """Reads a page into (ancestor features, text, characters in links) blocks.
 
-    def __init__(self):
+    With ``known``, only those features are kept. Every open element has the features of
+    all its ancestors at hand, mostly as the same set, so deep nesting costs no more than
+    wide pages do.
+    """
+
+    def __init__(self, known: Container[str] | None = None):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[tuple[str, ...], str, int]] = []
-        self._open: list[tuple[str, tuple[str, ...]]] = []
+        self.blocks: list[tuple[frozenset[str], str, int]] = []
+        self._known = known
+        #: Tag, features, and whether text inside is hidden.
+        self._open: list[tuple[str, frozenset[str], bool]] = []
+        self._counts: Counter[str] = Counter()
         self._text: list[str] = []
         self._linked = 0
 
+    def _enter(self, tag: str, features: Iterable[str] = ()) -> None:
+        around, hidden = self._open[-1][1:] if self._open else (frozenset(), False)
+        new = [feature for feature in features if feature not in around and (self._known is None or feature in self._known)]
+        self._open.append((tag, around.union(new) if new else around, hidden or tag in _HIDDEN))
+        self._counts[tag] += 1
+
+    def _leave(self, place: int, alone: bool = False) -> None:
+        """Close the element at a place, and all inside it unless ``alone``."""
+        end = place + 1 if alone else len(self._open)
+        self._counts.subtract(tag for tag, _, _ in self._open[place:end])
+        del self._open[place:end]
+
+    def _leave_head(self) -> None:
+        """A head ends at the first thing that can't stand in it; its end tag is optional."""
+        if self._counts["head"]:
+            self._leave(next(place for place, item in enumerate(self._open) if item[0] == "head"))
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _IN_HEAD:
+            self._leave_head()
         if tag in _INLINE:
             if tag == "br":
                 self._text.append(" ")
             elif tag != "img" and tag != "wbr":
-                self._open.append((tag, ()))
+                self._enter(tag)
             return
         self.end_block()
-        if tag == "body":
-            self._open = [item for item in self._open if item[0] != "head"]
         ends = _SIBLINGS.get(tag, {"p"} if tag in _ENDS_PARAGRAPH else ())
-        for place in range(len(self._open) - 1, -1, -1):
-            if self._open[place][0] in ends:
-                del self._open[place:]
-                break
-            if self._open[place][0] not in _INLINE:
-                break
+        if any(self._counts[name] for name in ends):
+            for place in range(len(self._open) - 1, -1, -1):
+                if self._open[place][0] in ends:
+                    self._leave(place)
+                    break
+                if self._open[place][0] not in _INLINE:
+                    break
         if tag not in _EMPTY:
             names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-            self._open.append((tag, (f"in {tag}", *(f"named {part.lower()}" for part in _NAME_PART.findall(names)))))
+            self._enter(tag, [f"in {tag}", *(f"named {part.lower()}" for part in _NAME_PART.findall(names))])
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
             self.end_block()
-        for place in range(len(self._open) - 1, -1, -1):
+        for place in range(len(self._open) - 1, -1, -1) if self._counts[tag] else ():
             if self._open[place][0] == tag:
-                if tag in _INLINE:
-                    del self._open[place]
-                else:
-                    del self._open[place:]
+                self._leave(place, alone=tag in _INLINE)
                 break
             if tag in _INLINE and self._open[place][0] not in _INLINE:
                 break
 
     def handle_data(self, data: str) -> None:
-        if not any(tag in _HIDDEN for tag, _ in self._open):
+        if self._open and self._open[-1][0] == "head" and data.strip():
+            self._leave_head()
+        if not self._open or not self._open[-1][2]:
             self._text.append(data)
-            if any(tag == "a" for tag, _ in self._open):
+            if self._counts["a"]:
                 self._linked += len(data)
 
     def end_block(self) -> None:
         """Close the current block, if it has text."""
         text = " ".join("".join(self._text).split())
         if text:
-            path = tuple(feature for _, features in self._open for feature in features)
-            self.blocks.append((path, text, self._linked))
+            self.blocks.append((self._open[-1][1] if self._open else frozenset(), text, self._linked))
         self._text, self._linked = [], 0
 
 
-def read_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
+def read_blocks(html: str, known: Container[str] | None = None) -> list[tuple[frozenset[str], str, int]]:
     """A page's visible blocks of text, in order."""
-    reader = BlockReader()
+    reader = BlockReader(known)
     reader.feed(html)
     reader.close()
     reader.end_block()
@@ -101,11 +128,11 @@ def read_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
 
 
 @lru_cache(100_000)
-def _block_features(path: tuple[str, ...], size: int, linked: int, ends: bool, sign: bool) -> frozenset[str]:
+def _block_features(path: frozenset[str], size: int, linked: int, ends: bool, sign: bool) -> frozenset[str]:
     return frozenset(["any", *path, f"size {size}", f"linked {linked}", *["sentence"] * ends, *["copyright"] * sign])
 
 
-def block_features(block: tuple[tuple[str, ...], str, int]) -> frozenset[str]:
+def block_features(block: tuple[frozenset[str], str, int]) -> frozenset[str]:
     """What the field sees of a block."""
     path, text, linked = block
     return _block_features(
@@ -166,7 +193,7 @@ def fit_main_text(pages: list[tuple[str, set[str]]]) -> ChainField:
 
 def main_text(field: ChainField, html: str | None) -> str:
     """A page's main blocks, joined by one space; empty where it has none."""
-    blocks = read_blocks(html or "")
+    blocks = read_blocks(html or "", field.weights)
     labels = field.decode([field.score(block_features(block)) for block in blocks])
     return " ".join(text for (_, text, _), label in zip(blocks, labels) if label)
 

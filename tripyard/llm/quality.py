@@ -21,9 +21,15 @@ from tripyard.llm.tables import read_table
 _BLANKS = " \t\n\x0b\f\r"
 _SYMBOLS = "#*$%&|<>"
 _SENTENCE_END = r"[.!?:;…。！？][\"'”’»)\]]*\s*$"
+#: Notices in English, German, French and Spanish. Words that prose has too need the words around them in a notice.
 _BOILERPLATE = (
-    r"(?i)(?:all rights reserved|terms of (?:use|service)|privacy policy|cookie(?:s| policy)|enable javascript"
-    r"|sign (?:in|up)|log ?in|subscribe to|click here|read more|lorem ipsum)"
+    r"(?iu)\b(?:all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados"
+    r"|terms of (?:use|service) apply|(?:accept|see|read|view|our) (?:\w+ ){0,3}(?:terms of (?:use|service)|privacy policy|cookie policy)"
+    r"|(?:unsere|siehe) (?:nutzungsbedingungen|datenschutzerklärung)|(?:nos|voir les) conditions d'utilisation"
+    r"|notre politique de confidentialité|nuestra política de privacidad|(?:accept|we use|uses|verwenden|utilisons des|utilizamos|usamos) (?:all )?cookies"
+    r"|enable javascript|click here|hier klicken|cliquez ici|haga clic aquí|subscribe to (?:our|the|this)|lorem ipsum)\b"
+    r"|^\W*(?:sign (?:in|up)|log ?in|subscribe|anmelden|registrieren|se connecter|iniciar sesión|terms of (?:use|service)|privacy policy|cookie policy)(?:\W*$| (?:to|or|now|here|with|oder|ou|o)\b)"
+    r"|\b(?:read more|weiterlesen|lire la suite|leer más)\W*$"
 )
 _NAVIGATION = r"[|»›•·>].*[|»›•·>]"
 _WINDOW = 5

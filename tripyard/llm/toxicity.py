@@ -2,8 +2,9 @@
 
 Words become a few symbols: insult, threat, target, negation, reported speech or
 anything else. Small transducers rewrite insults and threats by what stands
-before them in the clause (aimed at someone, negated, quoted from someone), and
-their composition reads each clause once. A document's score weighs the kinds of
+around them in the clause: aimed at someone, negated, quoted from someone. One reads
+a clause from its end, since a threat comes before its target; the composition of the
+others then reads it from the start. A document's score weighs the kinds of
 matches it holds, never a lone word outside its clause.
 
 The insult lexicon is learned: word stems that labelled toxic documents share and
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -72,11 +74,23 @@ def compose(first: Transducer, second: Transducer) -> Transducer:
     return arcs
 
 
+def translate(transducer: Transducer, symbols: Iterable[str]) -> list[str]:
+    """What a transducer makes of a row of symbols."""
+    state, made = 0, []
+    for symbol in symbols:
+        state, out = transducer[state, symbol]
+        made.append(out)
+    return made
+
+
 #: i insult, h threat, t target, n negation, r report; I, H aimed at a target; x negated; q reported.
 _ALPHABET = "ihtnr.IHxq"
+#: Reads a clause from its end: a threat is aimed at the target that follows it, as in "kill you".
+AIMS = rewriting_after("t", 3, {"h": "H"}, _ALPHABET)
+#: Reads what that puts out from the start: an insult follows its target, as in "you idiot".
 GRAMMAR = compose(
     compose(
-        rewriting_after("t", 5, {"i": "I", "h": "H"}, _ALPHABET),
+        rewriting_after("t", 5, {"i": "I"}, _ALPHABET),
         rewriting_after("n", 3, dict.fromkeys("ihIH", "x"), _ALPHABET),
     ),
     rewriting_after("r", 8, dict.fromkeys("ihIH", "q"), _ALPHABET),
@@ -105,12 +119,11 @@ class ToxicityModel:
         found = dict.fromkeys(_ALPHABET, 0.0)
         length = 0
         for clause in _CLAUSE_END.split(text.lower()):
-            state = 0
-            for word in _LETTERS.findall(clause):
-                symbol, evidence = self.read(word)
-                state, out = GRAMMAR[state, symbol]
+            read = [self.read(word) for word in _LETTERS.findall(clause)]
+            aimed = translate(AIMS, [symbol for symbol, _ in reversed(read)])[::-1]
+            for out, (_, evidence) in zip(translate(GRAMMAR, aimed), read):
                 found[out] += evidence
-                length += 1
+            length += len(read)
         return [*(found[kind] / _BUILT_IN for kind in MATCHES), np.log1p(length)]
 
     def score(self, texts: pa.Array) -> np.ndarray:
@@ -137,7 +150,7 @@ def fit_toxicity(texts: list[str], toxic: list[bool]) -> ToxicityModel:
     """Learn the lexicon's stems and the weights of matches from labelled texts."""
     lexicon = {word: symbol for symbol, words in (
         ("r", REPORTS), ("n", NEGATIONS), ("t", TARGETS), ("h", THREATS), ("i", INSULTS)) for word in words}
-    model = ToxicityModel(lexicon, _toxic_stems(texts, toxic), np.array([3, 3, 3, 3, 1, 1, 0, -2.5]))
+    model = ToxicityModel(lexicon, _toxic_stems(texts, toxic), np.array([3, 1, 3, 6, 1, 1, 0, -2.5]))
     if any(toxic) and not all(toxic):
         features = np.array([model.matches(text) for text in texts])
         model.weights = _fit_logistic(features, np.array(toxic, float), model.weights)
@@ -230,7 +243,7 @@ def _scoring(model: Broadcast):
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text", into: str = "score") -> DataFrame:
-    """Add the chance that each text is toxic. Null and empty texts get the lowest chance."""
+    """Add the chance that each text is toxic; an earlier column ``into`` is replaced. Null counts as empty."""
     prepare_workers(docs.sparkSession)
     return docs.withColumn(into, _scoring(docs.sparkSession.sparkContext.broadcast(model))(F.col(text_col)))
 
