@@ -27,7 +27,7 @@ def write_raw(spark, rows, folder, schema=RAW_SCHEMA, rename=None):
 
 def gold_of(spark, source, root):
     jobs.refresh(spark, source, root, raise_on_failure=False)
-    return sorted(tuple(r) for r in spark.read.parquet(os.path.join(root, "gold", "mart_monthly_revenue")).collect())
+    return sorted(tuple(r) for r in jobs.read_gold(spark, os.path.join(root, "gold"), "mart_monthly_revenue").collect())
 
 
 def test_green_and_mixed_names_give_the_same_gold(spark, scratch_dir):
@@ -112,7 +112,7 @@ def test_nothing_valid_gives_empty_layers_with_schemas(spark, scratch_dir):
     root = os.path.join(scratch_dir, "lake")
     report = jobs.refresh(spark, source, root).collect()
     assert len(report) == 5 and all(r.passed for r in report)
-    mart = spark.read.parquet(os.path.join(root, "gold", "mart_monthly_revenue"))
+    mart = jobs.read_gold(spark, os.path.join(root, "gold"), "mart_monthly_revenue")
     assert mart.count() == 0
     assert mart.columns == [f.name for f in __import__("tripyard.operators.gold", fromlist=["x"]).MART_SCHEMA]
 

@@ -129,7 +129,7 @@ def test_repeated_key_counts_once_and_refresh_raises(spark, scratch_dir):
         jobs.refresh(spark, source, os.path.join(scratch_dir, "lake"))
     rows = {(r.model, r.check_name, r.column_name): r for r in failure.value.report_rows}
     assert rows[("fct_trips", "unique", "trip_id")].failures == 1
-    mart = spark.read.parquet(os.path.join(scratch_dir, "lake", "gold", "mart_monthly_revenue"))
+    mart = jobs.read_gold(spark, os.path.join(scratch_dir, "lake", "gold"), "mart_monthly_revenue")
     assert sum(r.total_trips for r in mart.collect()) == 4
 
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 REPORT_SCHEMA = StructType(
     [
@@ -27,6 +27,13 @@ REPORT_SCHEMA = StructType(
 )
 
 
+#: What ``monthly_failures`` returns.
+MONTH_SCHEMA = StructType(
+    [StructField(name, IntegerType()) for name in ("trip_year", "trip_month")]
+    + [StructField(name, LongType()) for name in ("null_keys", "null_distances", "repeated_keys")]
+)
+
+
 @dataclass(frozen=True)
 class Check:
     model: str
@@ -134,6 +141,34 @@ def quality_report(tables: dict[str, DataFrame], checks=DECLARED_CHECKS) -> Data
     return report.orderBy("pos").select("r.*")
 
 
+def monthly_failures(fact: DataFrame) -> DataFrame:
+    """What the declared checks find in the fact table, per pickup month.
+
+    Equal trip keys have equal pickup times, so repeated keys always lie in one month and
+    the months' counts add up to those of the whole table. The staging model has the fact
+    table's rows one for one, so its NULLs are counted here too: one pass does for both.
+    """
+    per_key = fact.groupBy("trip_year", "trip_month", "trip_id").agg(
+        F.count(F.lit(1)).alias("__rows"), F.count_if(F.col("trip_distance").isNull()).alias("__distances")
+    )
+    is_null = F.col("trip_id").isNull()
+    return per_key.groupBy("trip_year", "trip_month").agg(
+        F.sum(F.when(is_null, F.col("__rows")).otherwise(0)).alias("null_keys"),
+        F.sum("__distances").alias("null_distances"),
+        F.count_if(~is_null & (F.col("__rows") > 1)).alias("repeated_keys"),
+    )
+
+
+def declared_report(failures: DataFrame, mart: DataFrame) -> DataFrame:
+    """The report of the declared checks, from ``monthly_failures`` and the revenue mart."""
+    revenues = mart.select(F.col("gross_revenue").isNull().cast("bigint").alias("null_revenues"))
+    counts = ("null_keys", "null_distances", "null_keys", "repeated_keys", "null_revenues")
+    totals = failures.unionByName(revenues, allowMissingColumns=True).agg(
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in dict.fromkeys(counts))
+    )
+    return totals.select(F.inline(F.array(*(_row(check, F.col(name)) for check, name in zip(DECLARED_CHECKS, counts)))))
+
+
 def raise_on_failure(report: DataFrame) -> list:
     """Collect the (small, one row per check) report and raise if any failed."""
     rows = report.collect()

@@ -3,7 +3,8 @@
 Each job uses the caller's session and never stops it. Every layer is replaced
 in full on each run, so re-running after a failure (or a lost executor
 mid-write, which Spark's committer rolls back) leaves the same stored rows and
-never doubles them.
+never doubles them. Gold changes all at once: until a run has stored all of it, readers
+see the Gold of the run before.
 """
 
 from __future__ import annotations
@@ -12,14 +13,17 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tripyard.operators import gold, quality, silver
 from tripyard.session import pin_utc
-from tripyard.sources import storage
+from tripyard.sources import releases, storage
 from tripyard.sources.workspace import join_path, new_run_name
 
 GOLD_TABLES = ("dim_vendors", "dim_payment_types", "fct_trips", "mart_monthly_revenue")
 STAGING_VIEW = "stg_nyc_trips"
+#: Stored beside the Gold tables: what the declared checks find, per pickup month.
+MONTH_CHECKS = "month_checks"
 # The fact table is stored by pickup month, so month-bounded reports prune it.
 FACT_PARTITIONS = ("trip_year", "trip_month")
 
@@ -70,42 +74,76 @@ def build_gold(
 ) -> dict[str, DataFrame]:
     """Build the Gold star schema from Silver and store it under ``gold_root``.
 
-    Staging is published as a view (no rows stored); the two lookups, the fact
-    table (partitioned by pickup year and month) and the mart are stored
-    tables, each rebuilt in full. The mart is computed from the stored fact
-    table. They are registered in ``database``, or in one made for this run.
+    Staging is published as a view (no rows stored). The two lookups, the fact
+    table (partitioned by pickup year and month) and the mart are stored, and replace
+    their predecessors all at once when the last is complete. Their names in
+    ``database``, or in one made for this run, follow.
     """
     pin_utc(spark)
     database = database or new_run_name("gold")
     staging = storage.publish_view(gold.stage_trips(silver_df), STAGING_VIEW)
-    vendors = storage.publish_table(gold.dim_vendors(spark), "dim_vendors", join_path(gold_root, "dim_vendors"), database=database)
-    payments = storage.publish_table(
-        gold.dim_payment_types(spark), "dim_payment_types", join_path(gold_root, "dim_payment_types"), database=database
-    )
-    fact = storage.publish_table(
-        gold.fct_trips(staging, vendors, payments),
-        "fct_trips",
-        join_path(gold_root, "fct_trips"),
-        partition_by=FACT_PARTITIONS,
-        database=database,
-    )
-    mart = storage.publish_table(
-        gold.monthly_revenue(fact), "mart_monthly_revenue", join_path(gold_root, "mart_monthly_revenue"), database=database
-    )
-    return {
-        STAGING_VIEW: staging,
-        "dim_vendors": vendors,
-        "dim_payment_types": payments,
-        "fct_trips": fact,
-        "mart_monthly_revenue": mart,
+    tables = store_trips(spark, silver_df, gold_root, {})
+    releases.publish(spark, gold_root, tables)
+    return {STAGING_VIEW: staging, **register_gold(spark, gold_root, tables, database)}
+
+
+def store_trips(
+    spark: SparkSession, silver_df: DataFrame, gold_root: str, tables: dict[str, releases.Partitions], run: str | None = None
+) -> dict[str, releases.Partitions]:
+    """Add Silver rows to Gold, and return what its tables then consist of.
+
+    ``tables`` is what they consist of now; nothing of it changes. The mart and the check
+    counts are computed anew for the months that get trips, from the stored fact table.
+    Readers see the result once it is published.
+    """
+    run = run or releases.new_run()
+    vendors, payments = gold.dim_vendors(spark), gold.dim_payment_types(spark)
+    fact = gold.fct_trips(gold.stage_trips(silver_df), vendors, payments)
+    added = releases.write_rows(fact, gold_root, "fct_trips", FACT_PARTITIONS, run=run)
+    trips = releases.with_partitions(tables.get("fct_trips", {}), added)
+    months = releases.read_partitions(spark, gold_root, "fct_trips", gold.FACT_SCHEMA, {month: trips[month] for month in added})
+    parts = {"mart_monthly_revenue": gold.monthly_revenue(months), MONTH_CHECKS: quality.monthly_failures(months)}
+    return tables | {
+        "dim_vendors": releases.write_rows(vendors, gold_root, "dim_vendors", run=run),
+        "dim_payment_types": releases.write_rows(payments, gold_root, "dim_payment_types", run=run),
+        "fct_trips": trips,
+        **{name: tables.get(name, {}) | releases.write_rows(part, gold_root, name, FACT_PARTITIONS, run=run) for name, part in parts.items()},
     }
 
 
-def read_gold(spark: SparkSession, gold_root: str, name: str) -> DataFrame:
+def register_gold(spark: SparkSession, gold_root: str, tables: dict[str, releases.Partitions], database: str) -> dict[str, DataFrame]:
+    """Let the names of the Gold tables in ``database`` show these partitions."""
+    return {name: releases.register(spark, gold_root, name, gold_schema(spark, name), tables[name], database) for name in GOLD_TABLES}
+
+
+def gold_schema(spark: SparkSession, name: str) -> StructType:
+    """The schema of a Gold table."""
+    fixed = {"fct_trips": gold.FACT_SCHEMA, "mart_monthly_revenue": gold.MART_SCHEMA, MONTH_CHECKS: quality.MONTH_SCHEMA}
+    return fixed.get(name) or {"dim_vendors": gold.dim_vendors, "dim_payment_types": gold.dim_payment_types}[name](spark).schema
+
+
+def read_gold(spark: SparkSession, gold_root: str, name: str, release: releases.Release | None = None) -> DataFrame:
     """A Gold table as stored. An empty one has no rows; a missing one is an error."""
-    schemas = {"fct_trips": gold.FACT_SCHEMA, "mart_monthly_revenue": gold.MART_SCHEMA}
-    reader = spark.read.schema(schemas[name]) if name in schemas else spark.read
-    return reader.parquet(join_path(gold_root, name))
+    return releases.read_table(spark, gold_root, name, gold_schema(spark, name), release)
+
+
+def roll_back_gold(spark: SparkSession, gold_root: str, database: str | None = None) -> None:
+    """Return all Gold tables to what they held before the last change, from stored Gold alone.
+
+    Checks run after Gold is published, so bad data can be in use before it is found.
+    Without an earlier state this is an error and changes nothing. A rollback can be
+    followed by another, to the state before that.
+    """
+    pin_utc(spark)
+    release = releases.roll_back(spark, gold_root)
+    if database:
+        register_gold(spark, gold_root, release.tables, database)
+
+
+def stored_checks(spark: SparkSession, gold_root: str) -> DataFrame:
+    """The report of the declared checks, from the counts stored with Gold; no trip is read."""
+    release = releases.current_release(spark, gold_root)
+    return quality.declared_report(*(read_gold(spark, gold_root, name, release) for name in (MONTH_CHECKS, "mart_monthly_revenue")))
 
 
 def check_gold(spark: SparkSession, silver_path: str, gold_root: str) -> DataFrame:
@@ -148,9 +186,8 @@ def refresh(
     result = build_silver(
         spark, source, paths["bronze"], paths["silver"], ingested_at, rejects_path=paths["silver_rejects"]
     )
-    tables = build_gold(spark, result.silver, paths["gold"], database)
-    report = quality.quality_report(tables)
-    rows = report.collect()
+    build_gold(spark, result.silver, paths["gold"], database)
+    rows = stored_checks(spark, paths["gold"]).collect()
     if raise_on_failure and any(not r.passed for r in rows):
         raise quality.QualityCheckFailed(rows)
     return spark.createDataFrame(rows, quality.REPORT_SCHEMA)

@@ -59,11 +59,11 @@ def fct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five data-quality checks over the Gold model of the yellow trips."""
-    staging = layers.staging_trips(spark, data_dir)
-    fact = layers.fact_trips(spark, data_dir)
-    return quality.quality_report(
-        {"stg_nyc_trips": staging, "fct_trips": fact, "mart_monthly_revenue": gold.monthly_revenue(fact)}
-    )
+    return _checked(layers.fact_trips(spark, data_dir))
+
+
+def _checked(fact: DataFrame) -> DataFrame:
+    return quality.declared_report(quality.monthly_failures(fact), gold.monthly_revenue(fact))
 
 
 def fleet_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,15 +72,11 @@ def fleet_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Both fleets go through the same Silver, staging and fact rules; the report
     has one row per fleet and check.
     """
-    parts = []
-    for fleet, table in (("yellow", layers.YELLOW), ("green", layers.GREEN)):
-        staging = layers.staging_trips(spark, data_dir, table)
-        fact = layers.fact_trips(spark, data_dir, table)
-        report = quality.quality_report(
-            {"stg_nyc_trips": staging, "fct_trips": fact, "mart_monthly_revenue": gold.monthly_revenue(fact)}
-        )
-        parts.append(report.select(F.lit(fleet).alias("fleet"), "*"))
-    return parts[0].unionByName(parts[1])
+    yellow, green = (
+        _checked(layers.fact_trips(spark, data_dir, table)).select(F.lit(fleet).alias("fleet"), "*")
+        for fleet, table in (("yellow", layers.YELLOW), ("green", layers.GREEN))
+    )
+    return yellow.unionByName(green)
 
 
 def trip_id_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,11 @@
 * Silver is laid out as ``year=Y/month=M`` folders. The writer uses static
   partition overwrite, so a load replaces every old partition: with dynamic
   overwrite a single stray January row would silently replace all of January.
-* Gold tables are stored as Parquet tables registered in the session catalog
-  and rebuilt in full; the staging model is a view that stores no rows.
+* Gold tables are stored in releases (see ``releases``), so a job that dies half-way
+  leaves the old ones; the staging model is a view that stores no rows.
 
-Replacing a layer deletes the old output first, so a job that dies half-way can
-leave nothing, but never a mix; re-running restores it.
+Replacing Bronze or Silver at a path deletes the old output first, so a job that dies
+half-way can leave nothing there, but never a mix; re-running restores it.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripyard.sources import releases
 from tripyard.sources.workspace import join_path
 
 INGESTED_AT = "ingested_at"
@@ -121,22 +122,19 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 def publish_table(
     df: DataFrame, name: str, path: str, partition_by: tuple[str, ...] = (), *, database: str
 ) -> DataFrame:
-    """Store a model as a Parquet table at ``path``, replacing it in full.
+    """Store a model as a table at ``path``, replacing it in full, and return it as stored.
 
-    The table is registered in ``database``, which is created if need be and
-    should belong to these jobs: a table of that name in it is replaced.
+    The new rows are written next to the old ones. Then the table's name in ``database``
+    (created if need be) switches to them, so a job that dies while it writes leaves the
+    old table readable.
 
     ``partition_by`` lays the table out in folders (each task writes the
     partitions it holds; no shuffle), so readers filtering on those columns
     skip the other folders.
     """
-    writer = df.write.mode("overwrite").format("parquet").option("path", path)
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-    spark = df.sparkSession
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    writer.saveAsTable(f"`{database}`.`{name}`")
-    return spark.table(f"`{database}`.`{name}`").select(*df.columns)
+    root, folder = path.rstrip("/").rsplit("/", 1)
+    partitions = releases.write_rows(df, root, folder, partition_by)
+    return releases.register(df.sparkSession, root, folder, df.schema, partitions, database, name)
 
 
 def partition_counts(spark: SparkSession, silver_path: str, schema: StructType | None = None) -> DataFrame:
