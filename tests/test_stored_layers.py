@@ -77,6 +77,25 @@ def test_a_named_warehouse_needs_its_settings(spark, monkeypatch, lake):
         assert warehouse.read_table(spark, target, "fct_trips").count() == 3
 
 
+def test_rows_of_a_retried_task_arrive_once(spark, sf0001, monkeypatch):
+    monkeypatch.setenv("TRIPYARD_WAREHOUSE_RETRY_URL", "jdbc:derby:memory:retry;create=true")
+    monkeypatch.setenv("TRIPYARD_WAREHOUSE_RETRY_DRIVER", "org.apache.derby.jdbc.EmbeddedDriver")
+    target = warehouse.WarehouseTarget.from_environment("retry")
+    rows = spark.read.parquet(os.path.join(sf0001, "taxi_zones.parquet"))
+    rows = rows.unionAll(rows.where("LocationID < 10"))  # Repeated rows are rows of their own.
+    keyed = warehouse.with_delivery_key(rows)
+    warehouse.replace_table(rows.limit(3), target, "zones")
+    warehouse.export_table(keyed.where("delivery_task = 0"), target, "zones_incoming")
+    with pytest.raises(RuntimeError, match="zones is unchanged"):
+        warehouse.take_delivery(spark, target, "zones", rows.columns, rows.count())
+    assert warehouse.read_table(spark, target, "zones").count() == 3
+    warehouse.export_table(keyed, target, "zones_incoming", mode="append")
+    warehouse.take_delivery(spark, target, "zones", rows.columns, rows.count())
+    got = warehouse.read_table(spark, target, "zones", split_by="LocationID", values=(1, 2, 3))
+    assert got.rdd.getNumPartitions() == 4
+    assert sorted(map(str, got.collect())) == sorted(map(str, rows.collect()))
+
+
 def most_pairs(times):
     """The most pairs at most 300 s apart, trying to leave out or pair each trip in turn."""
     best = [0, 0]

@@ -161,7 +161,7 @@ def warehouse_export(spark: SparkSession, data_dir: str) -> DataFrame:
     result = jobs.build_silver(spark, layers.table_path(data_dir, layers.YELLOW), paths["bronze"], paths["silver"])
     jobs.build_gold(spark, result.silver, paths["gold"])
     stored.export_gold(spark, paths["gold"], target)
-    return warehouse.read_table(spark, target, "fct_trips", gold.FACT_COLUMNS)
+    return warehouse.read_table(spark, target, "fct_trips", gold.FACT_COLUMNS, split_by="trip_month", values=range(1, 13))
 
 
 def required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:

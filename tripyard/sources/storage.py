@@ -34,6 +34,12 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def list_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The ``path`` and ``length`` of all Parquet files under some folders; none is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    return files.load(list(paths)).select("path", "length")
+
+
 def ingestion_time(when: dt.datetime | None = None) -> Column:
     """A single ingestion instant as a literal, so every row of a run agrees."""
     when = when or dt.datetime.now(dt.timezone.utc)
