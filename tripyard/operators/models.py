@@ -27,6 +27,7 @@ RATE_CODES = (1, 2, 3, 4, 5, 6, 99)
 VENDOR_CODES = (1, 2, 6)
 AIRPORTS = (1, 132, 138)
 DISTANCE_CAP = 100.0
+FARE_CAP = 500.0
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,7 @@ def pickup_features(df: DataFrame) -> list[Column]:
         distance,
         F.sqrt(distance),
         distance * distance / F.lit(DISTANCE_CAP),
+        F.when(F.col("trip_distance") > DISTANCE_CAP, 1.0).otherwise(0.0),  # A broken meter says nothing of the fare.
         F.coalesce(F.col("passenger_count"), F.lit(1)).cast("double"),
         F.when(pu_airport, 1.0).otherwise(0.0),
         F.when(do_airport, 1.0).otherwise(0.0),
@@ -125,13 +127,13 @@ def scored(test: DataFrame, model, features, prediction: str, keep: list[str]) -
 
 
 def fare_prediction(silver: DataFrame, split: Split = Split()) -> DataFrame:
-    """Fare predicted from pickup-time facts; scored on the held-out month."""
-    train = months(silver, split.train_start, split.test_start).where(
-        (F.col("fare_amount") > 0)
-        & (F.col("fare_amount") <= 500)
-        & (F.col("trip_distance") <= DISTANCE_CAP)
-        & (F.col("trip_duration_seconds") <= 10800)
-    )
+    """Fare predicted from pickup-time facts; scored on the held-out month.
+
+    All earlier trips train. An absurd fare or distance would bend a least-squares line for
+    everyone, so both count up to a limit: distances in the features, fares here.
+    """
+    train = months(silver, split.train_start, split.test_start)
+    train = train.withColumn("fare_amount", F.least(F.nanvl("fare_amount", F.lit(FARE_CAP)), F.lit(FARE_CAP)))
     model = fit_linear(train, "fare_amount", pickup_features)
     test = months(silver, split.test_start, split.test_end)
     return scored(test, model, pickup_features, "predicted_fare", ["fare_amount"])

@@ -12,6 +12,7 @@ pushed into the Parquet reader.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -154,19 +155,14 @@ def with_duration_seconds(df: DataFrame) -> DataFrame:
     )
 
 
-def filter_predicates() -> dict[str, Column]:
-    """Each Silver test as a predicate over standardized rows.
+def _tests(pickup: Column, dropoff: Column, distance: Column, fare: Column, total: Column, seconds: Column) -> list[Column]:
+    """The Silver tests, in the order of ``FILTER_STEPS``.
 
-    A NULL operand makes the comparison NULL, and ``where`` drops it; NaN
+    A NULL operand makes a comparison NULL, and ``where`` drops it; NaN
     compares greater than every number in Spark, so it passes ``> 0``.
     """
-    return {
-        "times_present": F.col("pickup_datetime").isNotNull() & F.col("dropoff_datetime").isNotNull(),
-        "distance_positive": F.col("trip_distance") > F.lit(0.0),
-        "fare_non_negative": F.col("fare_amount") >= F.lit(0.0),
-        "total_non_negative": F.col("total_amount") >= F.lit(0.0),
-        "duration_positive": F.col("trip_duration_seconds") > F.lit(0),
-    }
+    zero = F.lit(0.0)
+    return [pickup.isNotNull() & dropoff.isNotNull(), distance > zero, fare >= zero, total >= zero, seconds > F.lit(0)]
 
 
 def require_present(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -192,14 +188,8 @@ def require_non_negative(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def apply_filters(df: DataFrame) -> DataFrame:
     """Keep rows passing every Silver test (needs ``trip_duration_seconds``)."""
-    preds = filter_predicates()
-    return (
-        df.transform(require_present, ["pickup_datetime", "dropoff_datetime"])
-        .where(preds["distance_positive"])
-        .where(preds["fare_non_negative"])
-        .where(preds["total_non_negative"])
-        .where(preds["duration_positive"])
-    )
+    fields = ("pickup_datetime", "dropoff_datetime", "trip_distance", "fare_amount", "total_amount", "trip_duration_seconds")
+    return df.where(reduce(Column.__and__, _tests(*map(F.col, fields))))
 
 
 def enrich(df: DataFrame) -> DataFrame:
@@ -214,37 +204,12 @@ def enrich(df: DataFrame) -> DataFrame:
     )
 
 
-def converted_columns(df: DataFrame) -> dict[str, Column]:
-    """Every Silver conversion as one mapping: in place, renamed and defaulted.
-
-    All expressions read the raw columns, so they can be applied in a single
-    projection (the renamed fields never read an in-place column).
-    """
-    sources = require_fields(df)
-    columns = {name: F.col(name).try_cast(dtype) for name, dtype in IN_PLACE_FIELDS}
-    for name, default in DEFAULTS.items():
-        columns[name] = F.coalesce(columns[name], F.lit(default))
-    for name, _raw, dtype in RENAMED_FIELDS:
-        columns[name] = F.col(sources[name]).try_cast(dtype)
-    columns["trip_duration_seconds"] = duration_seconds(
-        F.col(sources["pickup_datetime"]).try_cast("timestamp"),
-        F.col(sources["dropoff_datetime"]).try_cast("timestamp"),
-    )
-    return columns
-
-
 def clean_trips(bronze: DataFrame) -> DataFrame:
-    """Bronze (raw rows, tagged or not) to Silver rows, as one lazy plan.
-
-    Equivalent to ``standardize``, ``fill_defaults``, ``with_duration_seconds``,
-    ``apply_filters`` and ``enrich`` in turn, expressed as three steps so the
-    plan is analysed a few times rather than once per column.
-    """
-    preds = filter_predicates()
-    keep = preds["times_present"]
-    for step, _reason in FILTER_STEPS[1:]:
-        keep = keep & preds[step]
-    return bronze.withColumns(converted_columns(bronze)).where(keep).transform(enrich)
+    """Bronze (raw rows, tagged or not) to Silver rows, as one lazy plan of all steps above."""
+    return (
+        bronze.transform(standardize).transform(fill_defaults).transform(with_duration_seconds)
+        .transform(apply_filters).transform(enrich)
+    )
 
 
 def raw_tests(raw: DataFrame) -> list[tuple[str, str, Column]]:
@@ -260,13 +225,7 @@ def raw_tests(raw: DataFrame) -> list[tuple[str, str, Column]]:
     distance = F.col(sources["trip_distance"]).try_cast("double")
     fare = F.col(sources["fare_amount"]).try_cast("double")
     total = F.col(sources["total_amount"]).try_cast("double")
-    preds = [
-        pickup.isNotNull() & dropoff.isNotNull(),
-        distance > F.lit(0.0),
-        fare >= F.lit(0.0),
-        total >= F.lit(0.0),
-        duration_seconds(pickup, dropoff) > F.lit(0),
-    ]
+    preds = _tests(pickup, dropoff, distance, fare, total, duration_seconds(pickup, dropoff))
     return [(step, reason, F.coalesce(p, F.lit(False))) for (step, reason), p in zip(FILTER_STEPS, preds)]
 
 

@@ -7,15 +7,16 @@ the calendar and the clock resolution rather than by the data volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripyard.functions.rounding import round_column
+from tripyard.functions.rounding import exact_parts, exact_total_from_parts, part_names, round_column
+from tripyard.sources.workspace import shared_root
 
 
-def _decimal_total(col):
-    """Exact decimal sum of a money column (inputs carry at most 6 decimals)."""
-    return F.sum(col.try_cast("decimal(28,6)"))
+def _summed(name: str, window, into: str) -> list[Column]:
+    """The parts of an exact sum, added up over a window."""
+    return [F.sum(part).over(window).alias(alias) for part, alias in zip(part_names(name), part_names(into))]
 
 
 def daily_moving_average(fact: DataFrame, days: int = 7) -> DataFrame:
@@ -27,17 +28,17 @@ def daily_moving_average(fact: DataFrame, days: int = 7) -> DataFrame:
     daily = (
         fact.withColumn("pickup_date", F.to_date("pickup_datetime"))
         .groupBy("pickup_date")
-        .agg(F.count(F.lit(1)).alias("trips"), _decimal_total(F.col("total_amount")).alias("__gross"))
+        .agg(F.count(F.lit(1)).alias("trips"), *exact_parts("gross", F.col("total_amount")))
         .withColumn("__day", F.unix_date("pickup_date"))
     )
     trailing = Window.orderBy("__day").rangeBetween(-(days - 1), 0)
     windowed = daily.select(
         "pickup_date",
         "trips",
-        F.col("__gross").cast("double").alias("__g"),
+        exact_total_from_parts("gross").alias("__g"),
         (F.sum("trips").over(trailing) / F.lit(float(days))).alias("__t7"),
-        (F.sum("__gross").over(trailing).cast("double") / F.lit(float(days))).alias("__g7"),
-    )
+        *_summed("gross", trailing, "trailing"),
+    ).withColumn("__g7", exact_total_from_parts("trailing") / F.lit(float(days)))
     return windowed.select(
         "pickup_date",
         "trips",
@@ -50,14 +51,15 @@ def daily_moving_average(fact: DataFrame, days: int = 7) -> DataFrame:
 def running_monthly_revenue(fact: DataFrame) -> DataFrame:
     """Month-to-date gross revenue per vendor, day by day within each month.
 
-    Daily exact totals are summed cumulatively in decimal within each
-    (month, vendor), at most 31 rows per window partition.
+    The parts of the daily exact totals are summed cumulatively within each
+    (month, vendor), at most 31 rows per window partition, so the last day agrees
+    with the monthly report on any amounts, NaN included.
     """
     keys = ["trip_year", "trip_month", "vendor_name"]
     daily = (
         fact.withColumn("pickup_date", F.to_date("pickup_datetime"))
         .groupBy(*keys, "pickup_date")
-        .agg(_decimal_total(F.col("total_amount")).alias("__gross"))
+        .agg(*exact_parts("gross", F.col("total_amount")))
     )
     to_date = Window.partitionBy(*keys).orderBy("pickup_date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -65,9 +67,9 @@ def running_monthly_revenue(fact: DataFrame) -> DataFrame:
     windowed = daily.select(
         *keys,
         "pickup_date",
-        F.col("__gross").cast("double").alias("__d"),
-        F.sum("__gross").over(to_date).cast("double").alias("__mtd"),
-    )
+        exact_total_from_parts("gross").alias("__d"),
+        *_summed("gross", to_date, "to_date"),
+    ).withColumn("__mtd", exact_total_from_parts("to_date"))
     return windowed.select(
         *keys,
         "pickup_date",
@@ -114,6 +116,9 @@ def peak_concurrent_trips(fact: DataFrame) -> DataFrame:
         .groupBy("__t")
         .agg(F.sum("__delta").alias("__delta"), F.sum("__pickups").alias("__pickups"))
     )
+    # Stored once, a row per instant: all that follows reads these, not the trips.
+    shared_root(fact.sparkSession)
+    changes = changes.checkpoint()
     starts = changes.where(F.col("__pickups") > 0).select(F.to_date("__t").alias("pickup_date")).distinct()
     day_starts = starts.select(
         F.col("pickup_date").cast("timestamp_ntz").alias("__t"), F.lit(0).alias("__delta"), F.lit(0).alias("__pickups")
