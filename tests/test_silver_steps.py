@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from tests.test_worked_example import A, RAW_SCHEMA, T
 from tripyard.operators import gold, silver
-from tripyard.operators.keys import key_collisions
+from tripyard.operators.standing import zone_cab_shortfall
+from tripyard.operators.keys import copies_difference, key_collisions
 
 
 def converted(spark, **changes):
@@ -37,3 +38,21 @@ def test_collisions_tell_nulls_and_zeros_apart_but_not_their_signs(spark):
     rows = [("a", None, 1.0), ("a", 1.0, None), ("b", 0.0, 1.0), ("b", -0.0, 1.0), ("c", 0.0, None), ("c", None, None), ("c", None, None), (None, 1.0, 1.0), (None, 2.0, 1.0)]
     found = key_collisions(spark.createDataFrame(rows, "trip_id string, x double, y double")).collect()
     assert sorted(map(tuple, found)) == [("a", 2, 2), ("c", 3, 2)]
+
+
+def test_republished_rows_differ_by_value_and_by_number(spark):
+    schema = "x double, y string"
+    before = spark.createDataFrame([(0.0, "a"), (float("nan"), None), (1.0, "b"), (1.0, "b"), (None, "c")], schema)
+    after = spark.createDataFrame([(-0.0, "a"), (float("nan"), None), (1.0, "b"), (None, "C")], schema)
+    found = sorted(map(str, map(tuple, copies_difference(before, after).collect())))
+    assert found == ["(1.0, 'b', 2, 1)", "(None, 'C', 0, 1)", "(None, 'c', 1, 0)"]
+    assert copies_difference(before, before).collect() == []
+
+
+def test_cabs_that_must_stand_at_midnight(spark):
+    at = lambda clock: T(f"2023-01-01 {clock}:00")
+    rows = [(1, at("08:00"), 2, at("08:20")), (1, at("09:00"), None, at("09:10")), (2, at("08:10"), 1, at("08:30"))]
+    rows += [(3, at("10:00"), 4, at("10:05")), (4, at("10:05"), 3, at("10:30")), (3, at("10:00"), 4, at("10:05"))]
+    fact = spark.createDataFrame(rows, "pickup_location_id int, pickup_datetime timestamp_ntz, dropoff_location_id int, dropoff_datetime timestamp_ntz")
+    found = {row.zone_id: tuple(row)[2:] for row in zone_cab_shortfall(fact).collect()}
+    assert found == {1: (2, 1, 1, at("08:00")), 2: (1, 1, 1, at("08:10")), 3: (1, 1, 1, at("10:00")), 4: (1, 1, 0, None)}

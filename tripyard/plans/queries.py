@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tripyard.operators import (
     distribution,
     estimates,
+    features,
     gold,
     keys,
     pooling,
@@ -22,6 +23,7 @@ from tripyard.operators import (
     quality,
     reports,
     silver,
+    standing,
     timeline,
 )
 from tripyard.plans import jobs, layers, stored
@@ -373,3 +375,13 @@ def approx_zone_fare_median(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-percent Bernoulli sample of fact trips with weights of 100."""
     return estimates.stratified_sample(layers.fact_trips(spark, data_dir))
+
+
+def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each Silver trip with the demand and travel times that were known at its pickup."""
+    return features.trip_features(layers.silver_trips(spark, data_dir))
+
+
+def zone_cab_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cabs must stand in each zone at midnight, for every day."""
+    return standing.zone_cab_shortfall(layers.fact_trips(spark, data_dir))

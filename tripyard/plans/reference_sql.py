@@ -665,3 +665,53 @@ SELECT trip_year, trip_month, pickup_location_id, dropoff_location_id, COUNT(*)
     CAST(quantile_cont(trip_duration_minutes, 0.5) AS DOUBLE) AS median_trip_minutes
 FROM fct GROUP BY ALL
 """
+
+TRIP_FEATURES_SQL = f"""
+WITH {YELLOW_CTES},
+asked AS (SELECT DISTINCT pickup_datetime AS t, pickup_location_id AS pu, dropoff_location_id AS dest FROM silver),
+pickups AS (
+    SELECT a.t, a.pu, COUNT(*) AS n FROM (SELECT DISTINCT t, pu FROM asked) a JOIN silver s
+        ON s.pickup_location_id = a.pu AND s.pickup_datetime >= a.t - INTERVAL 1 HOUR AND s.pickup_datetime < a.t
+    GROUP BY ALL
+),
+dropoffs AS (
+    SELECT a.t, a.pu, COUNT(*) AS n FROM (SELECT DISTINCT t, pu FROM asked) a JOIN silver s
+        ON s.dropoff_location_id = a.pu AND s.dropoff_datetime >= a.t - INTERVAL 1 HOUR AND s.dropoff_datetime < a.t
+    GROUP BY ALL
+),
+routes AS (
+    SELECT a.t, a.pu, a.dest, COUNT(*) AS n, SUM(CAST(s.trip_duration_minutes AS DECIMAL(18,2))) AS minutes FROM asked a JOIN silver s
+        ON s.pickup_location_id = a.pu AND s.dropoff_location_id = a.dest
+        AND s.dropoff_datetime >= a.t - INTERVAL 168 HOUR AND s.dropoff_datetime < a.t
+    GROUP BY ALL
+)
+SELECT s.pickup_datetime, s.pickup_location_id, s.dropoff_location_id, s.fare_amount, s.trip_duration_minutes,
+    COALESCE(p.n, 0) AS zone_pickups_1h, COALESCE(d.n, 0) AS zone_dropoffs_1h, COALESCE(r.n, 0) AS route_trips_7d,
+    CAST(r.minutes AS DOUBLE) / r.n AS route_minutes_7d
+FROM silver s
+LEFT JOIN pickups p ON p.t = s.pickup_datetime AND p.pu = s.pickup_location_id
+LEFT JOIN dropoffs d ON d.t = s.pickup_datetime AND d.pu = s.pickup_location_id
+LEFT JOIN routes r ON r.t = s.pickup_datetime AND r.pu = s.pickup_location_id AND r.dest = s.dropoff_location_id
+"""
+
+ZONE_CAB_SHORTFALL_SQL = f"""
+WITH {YELLOW_CTES},
+once AS (SELECT DISTINCT {_FACT_NORMALIZED} FROM fct),
+ends AS (
+    SELECT pickup_location_id AS zone_id, pickup_datetime AS moment, 1 AS taken, 0 AS brought FROM once
+    UNION ALL SELECT dropoff_location_id, dropoff_datetime, 0, 1 FROM once
+),
+so_far AS (
+    SELECT zone_id, CAST(moment AS DATE) AS service_date, moment, taken, brought,
+        SUM(taken - brought) OVER (PARTITION BY zone_id, CAST(moment AS DATE) ORDER BY moment RANGE UNBOUNDED PRECEDING) AS lacking
+    FROM ends WHERE zone_id IS NOT NULL
+),
+days AS (
+    SELECT zone_id, service_date, SUM(taken) AS pickups, SUM(brought) AS dropoffs, GREATEST(MAX(lacking), 0) AS cabs_needed
+    FROM so_far GROUP BY ALL
+)
+SELECT zone_id, service_date, CAST(pickups AS BIGINT) AS pickups, CAST(dropoffs AS BIGINT) AS dropoffs, CAST(cabs_needed AS BIGINT) AS cabs_needed,
+    CASE WHEN cabs_needed > 0 THEN (SELECT MIN(moment) FROM so_far s
+        WHERE s.zone_id = d.zone_id AND s.service_date = d.service_date AND s.lacking = d.cabs_needed) END AS short_at
+FROM days d
+"""
