@@ -15,8 +15,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stored(frame: DataFrame, label: str) -> DataFrame:
     """The same rows, written to the shared folder and read back.
 
-    Cuts the lineage: a lost executor costs a reread, not a recomputation.
+    Cuts the lineage: a lost executor costs a reread, not a recomputation. Spark deletes
+    the shuffle files of earlier steps once its driver has collected what refers to them,
+    which a driver with memory to spare puts off until disks are full, so it is asked to.
     """
     path = new_run_folder(frame.sparkSession, label)
     frame.write.parquet(path)
+    frame.sparkSession._jvm.System.gc()
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
