@@ -6,9 +6,12 @@
     python -m tripyard check --silver-path S --gold-root G
     python -m tripyard reload-month --input-path RAW --silver-path S --gold-root G --month 2023-02
     python -m tripyard export --gold-root G --warehouse NAME
+    python -m tripyard load-new --input-path LANDING --root ROOT
+    python -m tripyard roll-back --gold-root G
 
-``refresh`` and ``check`` exit non-zero when a data-quality check
-fails; ``check`` reads the stored tables and rebuilds nothing.
+``refresh``, ``load-new`` and ``check`` exit non-zero when a data-quality check
+fails; ``check`` reads the stored tables and rebuilds nothing. ``load-new`` takes only
+files that no earlier run loaded, and keeps all layers under its own root.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ import datetime as dt
 import sys
 
 from tripyard.operators import gold, quality
-from tripyard.plans import jobs, stored
+from tripyard.plans import incremental, jobs, stored
 from tripyard.session import build_session
 from tripyard.sources import storage, warehouse
 
@@ -55,7 +58,14 @@ def main(argv: list[str] | None = None) -> int:
     exp.add_argument("--gold-root", required=True)
     exp.add_argument("--warehouse", required=True, help="name of the warehouse, whose settings are in the environment")
 
-    for builds_tables in (s2g, ref):
+    new = sub.add_parser("load-new", help="bring every layer up to date from raw files not loaded before, then run the checks")
+    new.add_argument("--input-path", required=True)
+    new.add_argument("--root", required=True)
+
+    back = sub.add_parser("roll-back", help="return stored Gold to its state before the last change")
+    back.add_argument("--gold-root", required=True)
+
+    for builds_tables in (s2g, ref, late, new, back):
         builds_tables.add_argument("--database", default="tripyard", help="catalog database that holds the Gold tables")
 
     parser.add_argument("--master", default=None)
@@ -75,12 +85,15 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "reload-month":
         month = args.month.year, args.month.month
         stored.reload_silver_month(spark, args.input_path, args.silver_path, *month)
-        stored.refresh_gold_month(spark, args.silver_path, args.gold_root, *month)
+        stored.refresh_gold_month(spark, args.silver_path, args.gold_root, *month, database=args.database)
+    elif args.command == "roll-back":
+        jobs.roll_back_gold(spark, args.gold_root, args.database)
     elif args.command == "export":
         stored.export_gold(spark, args.gold_root, warehouse.WarehouseTarget.from_environment(args.warehouse))
     else:
         try:
-            report = jobs.refresh(spark, args.input_path, args.root, database=args.database)
+            job = incremental.load_new_files if args.command == "load-new" else jobs.refresh
+            report = job(spark, args.input_path, args.root, database=args.database)
         except quality.QualityCheckFailed as failure:
             for row in failure.report_rows:
                 print(row, file=sys.stderr)
