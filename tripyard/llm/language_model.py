@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.llm.suffixtree import count_contexts, fit_tree, spelling_scores
-from tripyard.llm.tables import read_table, stored
+from tripyard.llm.tables import discard, read_table, stored
 from tripyard.llm.wordruns import after_context, recall_runs, word_runs
 from tripyard.llm.workers import prepare_workers
 
@@ -88,9 +88,12 @@ def _with_spelling(vocabulary: DataFrame) -> DataFrame:
     words = vocabulary.withColumn("part", F.pmod(F.xxhash64("word"), F.lit(parts)))
     asked = stored(words.groupBy("part").applyInArrow(_count_spellings, "part long, packed long, n long"), "spellings")
     found = stored(asked.groupBy("packed").agg(F.sum("n").alias("n")).where("n > 0"), "contexts")
-    tree = asked.select("part", "packed").join(fit_tree(found), "packed")
-    spelled = words.groupBy("part").cogroup(tree.groupBy("part")).applyInArrow(_spell, "word string, count long, spelled double")
-    return stored(spelled, "spelled-words")
+    tree = stored(fit_tree(found), "spelling-tree")
+    asked_tree = asked.select("part", "packed").join(tree, "packed")
+    spelled = words.groupBy("part").cogroup(asked_tree.groupBy("part")).applyInArrow(_spell, "word string, count long, spelled double")
+    spelled = stored(spelled, "spelled-words")
+    discard(vocabulary, asked, found, tree)
+    return spelled
 
 
 def _scoring(texts: int, tokens: int, distinct: int, discount: float):
@@ -154,7 +157,8 @@ def score_texts(docs: DataFrame, held_out: F.Column, *, id_col: str = "doc_id",
                            F.count_if(F.col("count") == 1).alias("once"), F.count_if(F.col("count") == 2).alias("twice")).first()
     discount = (words.once + 1) / (words.once + 2 * words.twice + 2)  # the usual estimate for absolute discounting
     tokens = (words.tokens or 0) + texts
-    known = asked.select("block", "word").join(vocabulary, "word")
+    known = stored(asked.select("block", "word").join(vocabulary, "word"), "known-words")
+    discard(asked, vocabulary)
     recalled = recall_runs(blocks.select("block", "held_out", "text"), tokens)
     known = known.unionByName(recalled, allowMissingColumns=True)
     score = _scoring(texts, tokens, words.distinct + int(texts > 0), discount)

@@ -14,20 +14,23 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripyard.llm.tables import stored
+from tripyard.llm.tables import discard, stored
 from tripyard.llm.words import SPACED, hash_words, mix
 
 #: Words of the longest contexts.
 DEPTH = 5
 _END = np.uint64(0x5851F42D4C957F2D)
-_RUNS = "block long, length long, run long, context long, shorter long, n long"
+_COLUMNS = ("block", "run", "context", "shorter", "total", "n")
+_RUNS = ", ".join(f"{name} long" for name in _COLUMNS)
+#: What a block without repeated runs gets; Spark hands over a table without columns.
+_NONE_REPEATED = pa.schema({"run": pa.int64(), "count": pa.int64()}).empty_table()
 
 
 def word_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]]:
@@ -58,31 +61,41 @@ def word_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Iterator[tuple[n
     return np.repeat(np.arange(len(texts)), sizes), is_word[1:], lengths()
 
 
-def _count_runs(docs: pa.Table, wanted: range, repeated: np.ndarray | None = None) -> pa.Table:
-    """The distinct runs of one block whose parts all occur again, and how often its training documents have them."""
+def _find(table: pa.Table, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the runs in a table sorted by run, and whether they are there."""
+    known = table["run"].to_numpy()
+    places = np.minimum(np.searchsorted(known, runs), max(0, len(known) - 1))
+    return places, known[places] == runs if len(known) else np.zeros(len(runs), bool)
+
+
+def _count_runs(docs: pa.Table, length: int, repeated: pa.Table | None = None) -> pa.Table:
+    """A block's distinct runs after contexts of one length, and how often its training documents have them.
+
+    Given the block's repeated runs of the length before, only runs whose parts are among them count.
+    """
     rows = docs.combine_chunks()
-    found = {name: [np.empty(0, np.int64)] for name in ("block", "length", "run", "context", "shorter", "n")}
-    if len(rows):
-        owners, _, lengths = word_runs(pa.concat_arrays(rows["text"].chunks))
-        trains = ~np.asarray(rows["held_out"])[owners]
-        for length, (has, runs, contexts, shorter) in zip(range(wanted.stop), lengths):
-            if length not in wanted:
-                continue
-            if repeated is not None:
-                again = np.flatnonzero(np.isin(contexts, repeated) & np.isin(shorter, repeated))
-                has, runs, contexts, shorter = has[again], runs[again], contexts[again], shorter[again]
-            values, first, places = np.unique(runs, return_index=True, return_inverse=True)
-            counts = np.bincount(places, trains[has], len(values)).astype(np.int64)
-            block = np.full(len(values), rows["block"][0].as_py())
-            for name, column in zip(found, (block, np.full(len(values), length), values, contexts[first], shorter[first], counts)):
-                found[name].append(column)
-    return pa.table({name: np.concatenate(columns) for name, columns in found.items()})
+    if not len(rows):
+        return pa.table({name: np.empty(0, np.int64) for name in _COLUMNS})
+    owners, _, lengths = word_runs(pa.concat_arrays(rows["text"].chunks))
+    trains = ~np.asarray(rows["held_out"])[owners]
+    has, runs, contexts, shorter = next(islice(lengths, length, None))
+    totals = np.zeros(len(has), np.int64)
+    if repeated is not None:
+        repeated = repeated.sort_by("run") if len(repeated) else _NONE_REPEATED
+        _, again = _find(repeated, shorter)
+        has, runs, contexts, shorter = has[again], runs[again], contexts[again], shorter[again]
+        places, again = _find(repeated, contexts)
+        has, runs, contexts, shorter = has[again], runs[again], contexts[again], shorter[again]
+        totals = repeated["count"].to_numpy()[places[again]]
+    values, first, places = np.unique(runs, return_index=True, return_inverse=True)
+    counts = np.bincount(places, trains[has], len(values)).astype(np.int64)
+    block = np.full(len(values), rows["block"][0].as_py())
+    return pa.table(dict(zip(_COLUMNS, (block, values, contexts[first], shorter[first], totals[first], counts))))
 
 
 def _counting(length: int):
     def count_longer(docs: pa.Table, repeated: pa.Table) -> pa.Table:
-        known = repeated["run"].to_numpy() if len(repeated) else np.empty(0, np.int64)
-        return _count_runs(docs, range(length, length + 1), known)
+        return _count_runs(docs, length, repeated)
 
     return count_longer
 
@@ -91,8 +104,8 @@ def _repeated(asked: DataFrame) -> DataFrame:
     """The runs that occur again, for each block that has them; one row of each run also has its parts."""
     same = Window.partitionBy("run")
     counted = asked.withColumn("count", F.sum("n").over(same)).withColumn("first", F.min("block").over(same) == F.col("block"))
-    parts = [F.when(F.col("first"), F.col(name)).alias(name) for name in ("context", "shorter")]
-    return stored(counted.where("count > 1").select("block", "length", "run", "count", *parts), "word-runs")
+    parts = [F.when(F.col("first"), F.col(name)).alias(name) for name in ("context", "shorter", "total")]
+    return stored(counted.where("count > 1").select("block", "run", "count", *parts), "word-runs")
 
 
 def recall_runs(blocks: DataFrame, tokens: int, *, least_gain: float = 12.0) -> DataFrame:
@@ -101,46 +114,38 @@ def recall_runs(blocks: DataFrame, tokens: int, *, least_gain: float = 12.0) ->
     A context stays if its distribution diverges by ``least_gain`` nats, over all its
     occurrences, from that of the longest context that stays among its endings.
     Contexts have up to ``DEPTH`` words; each length costs a pass over the texts.
-    Returns rows of ``block``, ``run`` and ``count``. Contexts have ``kinds``, the
+    Returns rows of ``block``, ``run`` and ``count``. Contexts that stay have ``kinds``, the
     number of different symbols that follow; runs of a context and a symbol don't.
     """
-    known = _repeated(blocks.groupBy("block").applyInArrow(lambda docs: _count_runs(docs, range(2)), _RUNS))
-    before, here = known.where("length = 0"), known.where("length = 1")
-    chances = before.where("context is not null").select("run", "count", (F.col("count") / max(1, tokens)).alias("chance"))
-    recalled = []
+    here = _repeated(blocks.groupBy("block").applyInArrow(lambda docs: _count_runs(docs, 0), _RUNS))
+    chances = here.where("context is not null").select("run", (F.col("count") / max(1, tokens)).alias("chance"))
+    recalled, superseded = [], []
     for length in range(1, DEPTH + 1):
-        runs = here.where("context is not null").select("run", "context", "shorter", "count")
-        followed = runs.groupBy("context").agg(F.sum("count").alias("again"), F.count("*").alias("repeats"))
-        followed = followed.join(chances.select(F.col("run").alias("context"), F.col("count").alias("total")), "context").select(
-            "context", "total", (F.col("total") - F.col("again")).alias("once"), (F.col("total") - F.col("again") + F.col("repeats")).alias("kinds")
-        )
+        pairs = blocks.groupBy("block").cogroup(here.select("block", "run", "count").groupBy("block"))
+        before, here = here, _repeated(pairs.applyInArrow(_counting(length), _RUNS))
+        runs = here.where("context is not null").select("run", "context", "shorter", "total", "count")
+        followed = runs.groupBy("context").agg(F.sum("count").alias("again"), F.count("*").alias("repeats"), F.max("total").alias("of"))
+        once = F.col("of") - F.col("again")
+        followed = followed.select("context", once.alias("once"), (once + F.col("repeats")).alias("kinds"))
         below = chances.select(F.col("run").alias("shorter"), F.col("chance").alias("below"))
         chance = (F.col("count") - 1 + F.col("kinds") * F.col("below")) / F.col("total")
         entries = stored(runs.join(below, "shorter").join(followed, "context").withColumn("chance", chance).drop("shorter"), "run-chances")
         gain = F.sum(F.col("count") * F.log(F.col("chance") / F.col("below"))) + F.col("once") * F.log(F.col("kinds") / F.col("total"))
         kept = entries.groupBy("context", "total", "once", "kinds").agg(gain.alias("gain")).where(F.col("gain") >= least_gain)
-        kept = stored(kept.select("context", "total", "kinds"), "word-contexts")
+        kept = stored(kept.select("context", "kinds"), "word-contexts")
         chances = entries.join(kept.select("context", F.lit(True).alias("stays")), "context", "left").select(
-            "run", "count", F.when(F.col("stays"), F.col("chance")).otherwise(F.col("below")).alias("chance"), "stays"
+            "run", F.when(F.col("stays"), F.col("chance")).otherwise(F.col("below")).alias("chance"), "stays"
         )
         chances = stored(chances, "run-chances")
-        recalled += [
-            before.join(kept.withColumnRenamed("context", "run"), "run").select("block", "run", "count", "kinds"),
-            here.join(chances.where("stays").select("run"), "run").select("block", "run", "count", F.lit(None).cast("long").alias("kinds")),
-        ]
-        if length < DEPTH:
-            pairs = blocks.groupBy("block").cogroup(here.select("block", "run").groupBy("block"))
-            before, here = here, _repeated(pairs.applyInArrow(_counting(length + 1), _RUNS))
+        contexts = before.join(kept.withColumnRenamed("context", "run"), "run").select("block", "run", "count", "kinds")
+        followed = here.join(chances.where("stays").select("run"), "run").select("block", "run", "count", F.lit(None).cast("long").alias("kinds"))
+        recalled.append(stored(contexts.unionAll(followed), "recalled-runs"))
+        discard(before, entries, kept, *superseded)
+        superseded = [chances]
+    discard(here, *superseded)
     return reduce(DataFrame.unionAll, recalled)
 
 
-def _find(table: pa.Table, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the runs in a table sorted by run, and whether they are there."""
-    known = table["run"].to_numpy()
-    places = np.minimum(np.searchsorted(known, runs), max(0, len(known) - 1))
-    return places, known[places] == runs if len(known) else np.zeros(len(runs), bool)
-
-
 def after_context(chances: np.ndarray, lengths: Iterator, recalled: pa.Table) -> np.ndarray:
     """The chance of each symbol after its longest known context, given its chance without any."""
     recalled = recalled.sort_by("run")
