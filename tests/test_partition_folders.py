@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 from pyspark.sql.streaming.readwriter import DataStreamWriter
 
-from tripyard.sources import releases
+from tripyard.sources import releases, storage
+from tripyard.streaming import ingest
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -42,3 +43,13 @@ def test_tables(spark, months, open_files, tmp_path):
     stored = releases.read_partitions(spark, str(tmp_path), "trips", months.schema, partitions)
     assert sorted(stored.collect()) == sorted(months.collect())
     assert spark.conf.get(OPEN_FILES) == before
+
+
+def test_silver(spark, months, open_files, tmp_path):
+    path = str(tmp_path / "silver")
+    storage.write_silver(months, path)
+    storage.append_silver(months, path)
+    storage.replace_partition(months.where("month = 2"), path, {"year": 2023, "month": 2})
+    assert len(open_files) == 3 and min(open_files) >= 12
+    counts = {row.month: row.trips for row in storage.partition_counts(spark, path, months.schema).collect()}
+    assert counts == {month: 20 if month == 2 else 40 for month in range(1, 13)}
