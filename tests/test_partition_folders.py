@@ -53,3 +53,13 @@ def test_silver(spark, months, open_files, tmp_path):
     assert len(open_files) == 3 and min(open_files) >= 12
     counts = {row.month: row.trips for row in storage.partition_counts(spark, path, months.schema).collect()}
     assert counts == {month: 20 if month == 2 else 40 for month in range(1, 13)}
+
+
+def test_streamed_silver(spark, open_files, tmp_path, monkeypatch):
+    spark.range(24).selectExpr("id", "2023 as year", "cast(id % 12 + 1 as int) as month").write.parquet(str(tmp_path / "raw" / "a"))
+    monkeypatch.setattr(ingest, "clean_stream", lambda stream: stream)
+    open_files.clear()
+    stream = ingest.file_stream(spark, str(tmp_path / "raw"), spark.read.parquet(str(tmp_path / "raw" / "a")).schema, "*")
+    ingest.ingest_silver(stream, ingest.StreamPaths.under(str(tmp_path), "silver"))
+    assert open_files and min(open_files) >= 12
+    assert spark.read.parquet(str(tmp_path / "silver")).count() == 24
