@@ -1,9 +1,9 @@
 """Recent demand and travel times as they were known at each trip's pickup.
 
-How much happened in a span before an instant is what had happened before the span's end
-less what had happened before its start. Both come from running totals: hours carry
-their sums forward, and instants are added up within their hour. So however many trips a
-zone has, no task orders more of them than one hour holds.
+An event counts from its instant until a span later, so a running total in which it is
+added and later taken off is the sum over the last span. Time is cut into slices of one
+span. Each starts with the events of the slice before, so it needs no other, and however
+many trips a zone has, no task orders more of them than two slices hold.
 """
 
 from __future__ import annotations
@@ -16,51 +16,45 @@ from pyspark.sql import functions as F
 _HOUR = 3_600_000_000
 
 
-def recent_sums(events: DataFrame, moments: DataFrame, keys: list[str], span_hours: int, sums: list[str]) -> DataFrame:
-    """For each moment, the sums over events with its keys in the ``span_hours`` before it.
+def with_recent_sums(moments: DataFrame, events: DataFrame, keys: list[str], span_hours: int, sums: list[str]) -> DataFrame:
+    """Add to each moment the sums over events with its keys in the ``span_hours`` before it.
 
     ``events`` and ``moments`` have the keys and ``at``, in microseconds. The span includes
     its start and excludes the moment. NULL keys match nothing. Sums of nothing are 0.
     """
+    span = span_hours * _HOUR
     complete = reduce(Column.__and__, (F.col(key).isNotNull() for key in keys))
-    happened = events.where(complete).groupBy(*keys, "at").agg(*(F.sum(name).alias(name) for name in sums))
-    ends = F.array(*(
-        F.struct((F.col("at") - start).alias("at"), F.lit(sign).alias("sign"), F.col("at").alias("moment"))
-        for start, sign in ((0, 1), (span_hours * _HOUR, -1))
+    at, slice_start = F.col("at"), F.col("at") - F.pmod("at", F.lit(span))
+    changes = F.array(*(
+        F.struct(start.alias("__slice"), when.alias("at"), F.lit(sign).alias("__sign"))
+        for start, when, sign in ((slice_start, at, 1), (slice_start + span, at, 1), (slice_start + span, at + span, -1))
     ))
-    asked = moments.where(complete).select(*keys, "at").distinct().select(*keys, F.inline(ends))
-    rows = happened.unionByName(asked, allowMissingColumns=True).withColumn("hour", F.floor(F.col("at") / _HOUR))
-    earlier = Window.partitionBy(*keys).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = rows.groupBy(*keys, "hour").agg(*(F.sum(name).alias(name) for name in sums))
-    carried = hours.select(*keys, "hour", *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"carried_{name}") for name in sums))
-    before = Window.partitionBy(*keys, "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    totals = rows.select(*keys, "hour", "sign", "moment", *(F.coalesce(F.sum(name).over(before), F.lit(0)).alias(name) for name in sums))
-    return (
-        totals.where(F.col("sign").isNotNull()).join(carried, [*keys, "hour"])
-        .groupBy(*keys, F.col("moment").alias("at"))
-        .agg(*(F.sum(F.col("sign") * (F.col(name) + F.col(f"carried_{name}"))).alias(name) for name in sums))
-    )
+    changed = events.where(complete).select(*keys, *sums, F.inline(changes))
+    changed = changed.select(*keys, "__slice", "at", *((F.col("__sign") * F.col(name)).alias(name) for name in sums))
+    asked = moments.withColumns({"__slice": slice_start, "__asked": F.lit(True)})
+    before = Window.partitionBy(*keys, "__slice").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    totals = {name: F.coalesce(F.sum(name).over(before), F.lit(0)) for name in sums}
+    rows = asked.unionByName(changed, allowMissingColumns=True).withColumns(totals)
+    return rows.where("__asked").drop("__slice", "__asked")
 
 
 def trip_features(silver: DataFrame) -> DataFrame:
     """Silver trips with the demand and travel times that were known when each began."""
     pickup, dropoff = F.unix_micros("pickup_datetime"), F.unix_micros("dropoff_datetime")
     zone, to_zone = "pickup_location_id", "dropoff_location_id"
-    trips = silver.withColumn("at", pickup)
-    one = F.lit(1).alias("n")
+    trips = silver.select("pickup_datetime", zone, to_zone, "fare_amount", "trip_duration_minutes", pickup.alias("at"))
+    visits = silver.select(F.inline(F.array(*(
+        F.struct(F.col(place).alias(zone), when.alias("at"), F.lit(began).alias("zone_pickups_1h"), F.lit(1 - began).alias("zone_dropoffs_1h"))
+        for place, when, began in ((zone, pickup, 1), (to_zone, dropoff, 0))
+    ))))
     # Minutes have two decimals: whole hundredths add up exactly in any order.
     minutes = F.rint(F.col("trip_duration_minutes") * 100).cast("long").alias("minutes")
-    pickups = recent_sums(trips.select(zone, "at", one), trips, [zone], 1, ["n"])
-    dropoffs = recent_sums(silver.select(F.col(to_zone).alias(zone), dropoff.alias("at"), one), trips, [zone], 1, ["n"])
-    routes = recent_sums(silver.select(zone, to_zone, dropoff.alias("at"), one, minutes), trips, [zone, to_zone], 168, ["n", "minutes"])
-    joined = (
-        trips.join(pickups.withColumnRenamed("n", "zone_pickups_1h"), [zone, "at"], "left")
-        .join(dropoffs.withColumnRenamed("n", "zone_dropoffs_1h"), [zone, "at"], "left")
-        .join(routes.withColumnRenamed("n", "route_trips_7d"), [zone, to_zone, "at"], "left")
-    )
+    rides = silver.select(zone, to_zone, dropoff.alias("at"), F.lit(1).alias("route_trips_7d"), minutes)
+    known = with_recent_sums(trips, visits, [zone], 1, ["zone_pickups_1h", "zone_dropoffs_1h"])
+    known = with_recent_sums(known, rides, [zone, to_zone], 168, ["route_trips_7d", "minutes"])
     counts = ("zone_pickups_1h", "zone_dropoffs_1h", "route_trips_7d")
     mean = F.when(F.col("route_trips_7d") > 0, F.col("minutes") / 100 / F.col("route_trips_7d"))
-    return joined.select(
+    return known.select(
         "pickup_datetime", zone, to_zone, "fare_amount", "trip_duration_minutes",
-        *(F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in counts), mean.alias("route_minutes_7d"),
+        *(F.col(name).cast("bigint").alias(name) for name in counts), mean.alias("route_minutes_7d"),
     )
