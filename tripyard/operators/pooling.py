@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripyard.operators.keys import distinct_rows
+from tripyard.operators.keys import without_repeats
 
 ROUTE = ("pickup_location_id", "dropoff_location_id")
 
@@ -23,7 +23,7 @@ def pooled_ride_potential(fact: DataFrame, wait_seconds: int = 300) -> DataFrame
     """
     wait = wait_seconds * 1_000_000
     instants = (
-        distinct_rows(fact.dropna(subset=list(ROUTE)))
+        without_repeats(fact.dropna(subset=list(ROUTE)), [*ROUTE, "pickup_datetime"])
         .groupBy(*ROUTE, F.unix_micros(F.col("pickup_datetime").cast("timestamp")).alias("at"))
         .agg(F.count("*").alias("trips"))
         .withColumn("day", F.floor(F.col("at") / F.lit(86_400_000_000)))
