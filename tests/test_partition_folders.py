@@ -1,4 +1,4 @@
-"""Partition folders are written without sorting each task's rows first."""
+"""How layers are written: no sort of each task's rows by folder, small files, no copies."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 from pyspark.sql.streaming.readwriter import DataStreamWriter
 
+from tripyard.operators import silver
+from tripyard.plans import jobs, layers
 from tripyard.sources import releases, storage
 from tripyard.streaming import ingest
 
@@ -63,3 +65,20 @@ def test_streamed_silver(spark, open_files, tmp_path, monkeypatch):
     ingest.ingest_silver(stream, ingest.StreamPaths.under(str(tmp_path), "silver"))
     assert open_files and min(open_files) >= 12
     assert spark.read.parquet(str(tmp_path / "silver")).count() == 24
+
+
+def test_stored_keys_take_about_half_their_length(spark, tmp_path):
+    keys = spark.range(0, 50_000, 1, 1).selectExpr("md5(cast(id as string)) as trip_id", "2023 as year", "1 as month")
+    storage.write_bronze(keys, str(tmp_path / "bronze"))
+    storage.write_silver(keys, str(tmp_path / "silver"))
+    releases.write_rows(keys, str(tmp_path / "gold"), "trips", ("year", "month"))
+    for layer in ("bronze", "silver", "gold"):
+        assert sum(file.stat().st_size for file in (tmp_path / layer).rglob("*.parquet")) < 50_000 * 24
+
+
+def test_silver_from_selected_raw_rows_needs_no_copy_of_them(spark, sf0001, tmp_path):
+    raw = layers.raw_trips(spark, sf0001).where("payment_type = 2")
+    result = jobs.build_silver(spark, raw, str(tmp_path / "bronze"), str(tmp_path / "silver"))
+    assert result.bronze.count() == raw.count() > 0
+    assert result.silver.count() == silver.clean_trips(raw).count() > 0
+    assert all(row.source_path.endswith("yellow_trips.parquet") for row in result.silver.select("source_path").distinct().collect())
