@@ -6,9 +6,11 @@ import os
 import random
 import zlib
 
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import drop_near_duplicates
+from tripyard.llm import packing
 from tripyard.llm.decontaminate import decontaminate, match_benchmark
 from tripyard.llm.licenses import find_licenses
 from tripyard.llm.neardup import near_duplicates
@@ -144,3 +146,13 @@ def test_packed_pieces_rebuild_each_documents_tokens(spark):
         ids = [number for piece in own for number in piece.ids]
         assert ids == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         assert all(piece.ids_crc32 == zlib.crc32(b"".join(n.to_bytes(4, "little") for n in piece.ids)) for piece in own)
+
+
+def test_a_worker_encodes_each_word_once_over_all_its_tasks(monkeypatch):
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoded = []
+    encode_words = packing.encode_words
+    monkeypatch.setattr(packing, "encode_words", lambda tokenizer, words: (encoded.extend(words.to_pylist()), encode_words(tokenizer, words))[1])
+    packing._load_encoder.cache_clear()
+    first, second = (packing.worker_encoder(tokenizer, 2).encode(pa.array(["one two", text])).to_pylist() for text in ("two", "three"))
+    assert encoded == ["one", "two", "three"] and first[0] == second[0]

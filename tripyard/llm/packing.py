@@ -16,6 +16,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -81,7 +82,7 @@ class TextEncoder:
     it starts afresh, which costs time but changes no result.
     """
 
-    def __init__(self, tokenizer, end_id: int, most_words: int = 1_000_000):
+    def __init__(self, tokenizer, end_id: int, most_words: int = 2_000_000):
         self._tokenizer, self._end_id, self._most_words = tokenizer, end_id, most_words
         self._forget()
 
@@ -118,6 +119,21 @@ class TextEncoder:
         return pa.ListArray.from_arrays(pa.array(ends[bounds].astype(np.int32)), pa.array(ids[places]))
 
 
+def worker_encoder(tokenizer_file: str, end_id: int) -> TextEncoder:
+    """This worker's encoder for a tokenizer file. It remembers words from one task to the next."""
+    return _load_encoder(tokenizer_file, os.stat(tokenizer_file).st_mtime_ns, end_id)
+
+
+@lru_cache(maxsize=1)
+def _load_encoder(tokenizer_file: str, changed: int, end_id: int) -> TextEncoder:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.encode_special_tokens = True
+    return TextEncoder(tokenizer, end_id)
+
+
 def pack(examples: Iterator[Example], limits: Limits, *, cut: bool, pool_size: int = 256) -> Iterator[list[Example]]:
     """Sequences of example parts. Only whole examples are placed unless ``cut``."""
     pool: list[Example] = []
@@ -181,12 +197,7 @@ def pack_documents(
     id_type = texts.schema["id"].dataType.simpleString()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True
-        encoder = TextEncoder(tokenizer, end_id)
+        encoder = worker_encoder(tokenizer_file, end_id)
         held: dict[int, tuple] = {}
 
         def examples() -> Iterator[Example]:
