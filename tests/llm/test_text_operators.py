@@ -156,3 +156,17 @@ def test_a_worker_encodes_each_word_once_over_all_its_tasks(monkeypatch):
     packing._load_encoder.cache_clear()
     first, second = (packing.worker_encoder(tokenizer, 2).encode(pa.array(["one two", text])).to_pylist() for text in ("two", "three"))
     assert encoded == ["one", "two", "three"] and first[0] == second[0]
+
+
+def test_words_that_differ_in_case_and_punctuation_are_encoded_once(monkeypatch):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokenizer.encode_special_tokens = True
+    encoded = []
+    encode = packing.RunEncoder.encode
+    monkeypatch.setattr(packing.RunEncoder, "encode", lambda self, runs: (encoded.extend(runs.to_pylist()), encode(self, runs))[1])
+    texts = ["Été été, ÉTÉ?! été", "It's don't, İstanbul e\u0301. a.\u0338 \x01 x\x01 b2. a</w> word… ß! ª. K. '' <|endoftext|>", None, "one. two"]
+    found = packing.TextEncoder(tokenizer, 2).encode(pa.array(texts)).to_pylist()
+    assert found == [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
+    assert encoded.count("été") == 1 and len(encoded) == len(set(encoded))

@@ -12,6 +12,7 @@ Every task packs its own rows as they stream by, holding a bounded pool of examp
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -32,6 +33,16 @@ from tripyard.llm.workers import prepare_workers
 _WORDS_AT_ONCE = 2_000
 #: Stands between words that are encoded together. Byte-level tokenizers have one id for it.
 _MARK = "\x01"
+#: How some tokenizers normalize and part a text. Letters and the punctuation after them never share a token then.
+_PARTS_AT_LETTERS = {
+    "normalizer": {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
+}
+#: Words of Latin letters, as every version of Unicode has them, and what may follow them.
+_LETTERS_FIRST = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<punctuation>[!-&(-/:-@]*)$"
 
 
 @dataclass(frozen=True)
@@ -53,7 +64,7 @@ class Example:
     loss: int
 
 
-def encode_words(tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def encode_whole_words(tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """How many ids each word has, and all ids in order.
 
     One call for many words costs about half as much as a call for each.
@@ -75,6 +86,66 @@ def encode_words(tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(lengths), np.concatenate(ids)
 
 
+def _in_order(sizes: np.ndarray, ids: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sizes and all ids of the words that ``order`` numbers."""
+    each = sizes[order]
+    ends = np.cumsum(each)
+    places = np.repeat((np.cumsum(sizes) - sizes)[order] - (ends - each), each) + np.arange(each.sum())
+    return each, ids[places]
+
+
+class RunEncoder:
+    """Encodes single runs of lower-case letters or punctuation, which need neither normalizing nor parting."""
+
+    def __init__(self, settings: dict):
+        from tokenizers import Tokenizer
+
+        steps = [{"type": "WhitespaceSplit"}, settings["pre_tokenizer"]["pretokenizers"][1]]
+        settings = settings | {"normalizer": None, "pre_tokenizer": {"type": "Sequence", "pretokenizers": steps}}
+        self._tokenizer = Tokenizer.from_str(json.dumps(settings))
+        vocabulary, ending = settings["model"]["vocab"], settings["model"]["end_of_word_suffix"]
+        self._ends_run = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_run[[number for token, number in vocabulary.items() if token.endswith(ending)]] = True
+
+    @staticmethod
+    def suits(settings: dict) -> bool:
+        """Whether a tokenizer with these settings parts texts at letters and marks the last token of each run."""
+        known = all(settings[name] == value for name, value in _PARTS_AT_LETTERS.items())
+        return known and settings["model"]["type"] == "BPE" and bool(settings["model"]["end_of_word_suffix"])
+
+    def encode(self, runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each run has, and all ids in order."""
+        ids = [np.empty(0, np.int32)]
+        for start in range(0, len(runs), _WORDS_AT_ONCE):
+            some = " ".join(runs.slice(start, _WORDS_AT_ONCE).to_pylist())
+            ids += [np.array(encoded.ids, np.int32) for encoded in self._tokenizer.encode_batch_fast([some], add_special_tokens=False)]
+        ids = np.concatenate(ids)
+        lengths = np.zeros(len(runs), np.int64)
+        lengths[np.asarray(pc.not_equal(runs, ""))] = np.diff(np.flatnonzero(self._ends_run[ids]), prepend=-1)
+        return lengths, ids
+
+
+def encode_words(tokenizers: tuple, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """How many ids each word has, and all ids in order, by a tokenizer and, if there is one, its ``RunEncoder``.
+
+    Normalizing and parting is most of a tokenizer's work. So words are parted here after their
+    letters, and each distinct run is encoded once.
+    """
+    tokenizer, run_encoder = tokenizers
+    if run_encoder is None or not len(words):
+        return encode_whole_words(tokenizer, words)
+    letters, punctuation = pc.extract_regex(words, _LETTERS_FIRST).flatten()
+    parted = np.asarray(letters.is_valid())
+    runs = pa.concat_arrays([pc.utf8_lower(letters.drop_null()), punctuation.drop_null()]).dictionary_encode()
+    sizes, ids = run_encoder.encode(runs.dictionary)
+    other_sizes, other_ids = encode_whole_words(tokenizer, words.filter(pa.array(~parted)))
+    order = np.full((len(words), 2), len(sizes) + len(other_sizes))
+    order[parted] = np.asarray(runs.indices).reshape(2, -1).T
+    order[~parted, 0] = len(sizes) + np.arange(len(other_sizes))
+    each, ids = _in_order(np.concatenate([sizes, other_sizes, [0]]), np.concatenate([ids, other_ids]), order.ravel())
+    return each.reshape(-1, 2).sum(axis=1), ids
+
+
 class TextEncoder:
     """Turns texts into token ids, for tokenizers that no token crosses white space in.
 
@@ -83,7 +154,9 @@ class TextEncoder:
     """
 
     def __init__(self, tokenizer, end_id: int, most_words: int = 2_000_000):
-        self._tokenizer, self._end_id, self._most_words = tokenizer, end_id, most_words
+        settings = json.loads(tokenizer.to_str())
+        self._tokenizers = tokenizer, RunEncoder(settings) if RunEncoder.suits(settings) else None
+        self._end_id, self._most_words = end_id, most_words
         self._forget()
 
     def _forget(self) -> None:
@@ -98,7 +171,7 @@ class TextEncoder:
         new = numbers < 0
         numbers[new] = len(self._words) + np.arange(np.count_nonzero(new))
         added = words.filter(pa.array(new))
-        lengths, ids = encode_words(self._tokenizer, added)
+        lengths, ids = encode_words(self._tokenizers, added)
         self._words = pa.concat_arrays([self._words, added])
         self._lengths, self._ids = np.append(self._lengths, lengths), np.append(self._ids, ids)
         return numbers
@@ -113,10 +186,9 @@ class TextEncoder:
         sizes, ids = np.append(self._lengths, 1), np.append(self._ids, np.int32(self._end_id))
         order = np.insert(numbers, bounds[1:], len(self._lengths))
         bounds = bounds + np.arange(len(bounds))
-        each = sizes[order]
+        each, ids = _in_order(sizes, ids, order)
         ends = np.concatenate(([0], np.cumsum(each)))
-        places = np.repeat((np.cumsum(sizes) - sizes)[order] - ends[:-1], each) + np.arange(ends[-1])
-        return pa.ListArray.from_arrays(pa.array(ends[bounds].astype(np.int32)), pa.array(ids[places]))
+        return pa.ListArray.from_arrays(pa.array(ends[bounds].astype(np.int32)), pa.array(ids))
 
 
 def worker_encoder(tokenizer_file: str, end_id: int) -> TextEncoder:
