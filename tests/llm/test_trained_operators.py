@@ -14,7 +14,7 @@ from tripyard.llm.language_id import identify_languages
 from tripyard.llm.language_model import score_texts
 from tripyard.llm.pages import built_pages, extract_main_text, fit_main_text, main_text
 from tripyard.llm.suffixtree import fit_tree
-from tripyard.llm.toxicity import fit_toxicity, score_toxicity
+from tripyard.llm.toxicity import fit_in_task, fit_toxicity, labelled_sample, score_toxicity
 
 ODD = [(None, None), (1, None), (2, ""), (3, " \n\t "), (4, "one"), (4, "one"), (5, "word " * 30_000)]
 
@@ -47,6 +47,19 @@ def test_toxicity_learns_unknown_insults():
     assert (model.score(pa.array(clean[1::2])) < 0.5).mean() > 0.98
 
 
+def test_toxicity_is_learned_without_texts_on_the_driver(spark):
+    # "grumvok" is an insult made up for the test.
+    texts = [words("abcdefgh", 40, seed) for seed in range(60)] + [f"{words('abcdefgh', 20, 100 + seed)} you grumvok" for seed in range(20)]
+    docs = spark.createDataFrame([*enumerate(texts), (None, "text"), (99, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(n, int(n >= 60)) for n in range(80)] + [(99, 1), (None, 1), (3, None)], "doc_id long, toxic int")
+    sample = labelled_sample(docs, labels)
+    rows = sample.collect()
+    model, expected = fit_in_task(sample), fit_toxicity([row.text for row in rows], [row.toxic for row in rows])
+    assert len(rows) == 80 and sum(row.toxic for row in rows) == 20
+    assert model.words == expected.words and model.stems == expected.stems and (model.weights == expected.weights).all()
+    assert fit_in_task(sample.limit(0)).stems == {}
+
+
 def test_page_languages_weigh_text_markup_and_address(spark):
     docs = spark.createDataFrame(
         [(words("abcdef", 60, n), "aa") for n in range(20)] + [(words("ghijkl", 60, n), "gg") for n in range(20)] + [(None, "aa"), ("text", None)],

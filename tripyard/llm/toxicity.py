@@ -14,9 +14,10 @@ match is a logistic regression on the same labels.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -212,10 +213,8 @@ def _without_copies(texts: list[str]) -> list[int]:
     return kept
 
 
-def labelled_sample(
-    docs: DataFrame, labels: DataFrame, *, rows: int = 8000, longest: int = 200_000
-) -> tuple[list[str], list[bool]]:
-    """Texts and labels to learn from: at most ``rows``, each of at most ``longest`` characters.
+def labelled_sample(docs: DataFrame, labels: DataFrame, *, rows: int = 8000, longest: int = 200_000) -> DataFrame:
+    """Rows of ``text`` and ``toxic`` to learn from, in order: at most ``rows``, each of at most ``longest`` characters.
 
     The rows with the least hash of their id are taken. A document with several
     labels counts as toxic if one of them says so; null labels and ids don't count.
@@ -225,13 +224,27 @@ def labelled_sample(
         .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     )
-    found = (
+    return (
         docs.where(F.length("text").between(1, longest)).select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(rows)
-        .select("text", "toxic").collect()
+        .select("text", (F.col("toxic") == 1).alias("toxic"))
     )
-    return [row.text for row in found], [row.toxic == 1 for row in found]
+
+
+def _fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts, toxic = [], []
+    for batch in batches:
+        texts += batch["text"].to_pylist()
+        toxic += batch["toxic"].to_pylist()
+    yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit_toxicity(texts, toxic))], pa.binary())], names=["model"])
+
+
+def fit_in_task(sample: DataFrame) -> ToxicityModel:
+    """Learn from a ``labelled_sample`` in one task, so that only the model comes to the driver, not the texts."""
+    prepare_workers(sample.sparkSession)
+    found = sample.mapInArrow(_fit_sample, "model binary").first()
+    return pickle.loads(found.model) if found else fit_toxicity([], [])
 
 
 def _scoring(model: Broadcast):
@@ -256,7 +269,7 @@ def held_out(folds: int = 5) -> F.Column:
 def train_on_labels(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """A model of the labelled documents that aren't held out."""
     labels = read_table(spark, data_dir, "labels").where(~held_out())
-    return fit_toxicity(*labelled_sample(read_table(spark, data_dir, "documents"), labels))
+    return fit_in_task(labelled_sample(read_table(spark, data_dir, "documents"), labels))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
