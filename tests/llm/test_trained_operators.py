@@ -11,9 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripyard.llm.language_id import identify_languages
+from tripyard.llm import language_model, suffixtree, wordruns
 from tripyard.llm.language_model import score_texts
 from tripyard.llm.pages import built_pages, extract_main_text, fit_main_text, main_text
 from tripyard.llm.suffixtree import fit_tree
+from tripyard.llm.tables import _FOLDERS, stored
 from tripyard.llm.toxicity import fit_in_task, fit_toxicity, labelled_sample, score_toxicity
 
 ODD = [(None, None), (1, None), (2, ""), (3, " \n\t "), (4, "one"), (4, "one"), (5, "word " * 30_000)]
@@ -145,6 +147,16 @@ def test_language_model_remembers_more_than_one_word(spark):
     assert found[300] > found[301] + 1
 
 
+def test_language_model_keeps_no_texts_or_counts(spark, monkeypatch):
+    # Only what the scores are read from stays on disk.
+    made = []
+    for module in (language_model, suffixtree, wordruns):
+        monkeypatch.setattr(module, "stored", lambda frame, label: made.append((label, stored(frame, label))) or made[-1][1])
+    docs = spark.createDataFrame([(n, words("ab", 30, n % 9)) for n in range(40)], "doc_id long, text string")
+    assert score_texts(docs, F.col("doc_id") % 7 == 2).count() == 40
+    assert {label for label, table in made if table in _FOLDERS} == {"word-blocks"}
+
+
 def test_language_model_without_training_or_words(spark):
     frame = spark.createDataFrame([(1, ""), (2, None)], "doc_id long, text string")
     assert all(row.score < 0 for row in score_texts(frame, F.lit(False)).collect() + score_texts(frame, F.lit(True)).collect())
